@@ -52,7 +52,7 @@ def chosen(files, top, ext):
 def header(path, f):
     if 0 not in f:
         return None
-    return split(re.sub("^﻿", "", strip_cr(f[0])), path)
+    return split(re.sub("^\ufeff", "", strip_cr(f[0])), path)
 
 
 def rows(path, f, columns):
