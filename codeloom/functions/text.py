@@ -17,7 +17,7 @@ _CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 def strip_cr(line: Column) -> Column:
     """Drop every trailing carriage return."""
-    return F.regexp_replace(line, r"\r+\z", "")
+    return F.rtrim(line, F.lit("\r"))
 
 
 def strip_bom(line: Column) -> Column:

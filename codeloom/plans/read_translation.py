@@ -204,9 +204,8 @@ def similar_lists(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
     """Pairs of Read lists with highly overlapping code sets (exact Jaccard of
     MinHash candidates); lists with fewer than ``min_codes`` codes are ignored."""
     from codeloom.operators.similarity import similar_sets
-    codes = read_codes(read_table(spark, tables_dir, "list_lines")).select(
-        F.col("list_path").alias("set_id"), F.col("readcode").alias("item"))
-    sizes = codes.groupBy("set_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_codes)
-    members = codes.join(sizes, "set_id", "left_semi")
-    return similar_sets(members, threshold).select(
+    members = (read_rows(read_table(spark, tables_dir, "list_lines"))
+               .where(F.col("readcode").isNotNull())
+               .select(F.col("list_path").alias("set_id"), F.col("readcode").alias("item")))
+    return similar_sets(members, threshold, min_size=min_codes).select(
         F.col("a").alias("list_a"), F.col("b").alias("list_b"), "jaccard")
