@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def catalog_files(paths: DataFrame, top: str) -> DataFrame:
+def catalog_files(paths: DataFrame, top: str, skip_archives: bool = True) -> DataFrame:
     """Kept files below ``top``: no segment starting '.'/'_', not directly in
     ``top``, no archive names. Returns list_path, folder, list_name."""
     segs = F.split(F.col("list_path"), "/", -1)
     below = F.slice(segs, 2, F.greatest(F.size(segs) - 1, F.lit(0)))
     name = F.lower(F.substring_index(F.col("list_path"), "/", -1))
-    kept = paths.where(
-        F.col("list_path").startswith(top + "/")
-        & (F.size(segs) > 2)
-        & ~F.exists(below, lambda s: s.startswith(".") | s.startswith("_"))
-        & ~(name.endswith(".zip") | name.endswith(".rar") | name.endswith(".7z")))
+    cond = (F.col("list_path").startswith(top + "/")
+            & (F.size(segs) > 2)
+            & ~F.exists(below, lambda s: s.startswith(".") | s.startswith("_")))
+    if skip_archives:
+        cond = cond & ~(name.endswith(".zip") | name.endswith(".rar") | name.endswith(".7z"))
+    kept = paths.where(cond)
     return kept.select(
         "list_path",
         F.regexp_replace("list_path", r"/[^/]*\z", "").alias("folder"),

@@ -1,0 +1,40 @@
+"""Projections and filters applied to lists and dictionaries before joining."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def to_layout(df: DataFrame, layout: Sequence[str], renames: Mapping[str, str] | None = None,
+              keep: Sequence[str] = ()) -> DataFrame:
+    """Rename columns, then keep ``keep`` followed by ``layout`` in that order."""
+    if renames:
+        df = df.withColumnsRenamed(dict(renames))
+    return df.select(*keep, *layout)
+
+
+def codes_as_text(df: DataFrame, columns: Sequence[str] | None = None, fill: str | None = None) -> DataFrame:
+    """Cast columns to text (keeps leading zeros and long ids); optionally fill nulls."""
+    columns = list(columns or df.columns)
+    out = df.select(*[F.col(c).cast("string").alias(c) if c in columns else F.col(c) for c in df.columns])
+    return out.fillna(fill, subset=columns) if fill is not None else out
+
+
+def drop_missing(df: DataFrame, columns: Sequence[str] | None = None, how: str = "any") -> DataFrame:
+    """Drop rows with a null key ('any') or wholly blank rows ('all')."""
+    return df.dropna(how=how, subset=list(columns) if columns else None)
+
+
+def filter_dictionary(df: DataFrame, equals: Mapping[str, object] | None = None,
+                      non_blank: Sequence[str] = ()) -> DataFrame:
+    """Keep rows whose columns equal the given values and whose ``non_blank``
+    columns are neither null nor ''."""
+    cond = F.lit(True)
+    for column, value in (equals or {}).items():
+        cond = cond & (F.col(column) == F.lit(value))
+    for column in non_blank:
+        cond = cond & F.col(column).isNotNull() & (F.col(column) != "")
+    return df.where(cond)

@@ -18,3 +18,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
+
+
+def read_dictionary(spark: SparkSession, source: str, table: str | None = None, *,
+                    query: str | None = None, fmt: str = "parquet", options: dict | None = None,
+                    partition_column: str | None = None, bounds: tuple[int, int] | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Load a code dictionary from files or a database.
+
+    ``fmt`` 'parquet' or 'csv' reads ``source`` as a path (CSV with a header,
+    every column as text). ``fmt`` 'jdbc' reads ``table`` or ``query`` from
+    the database at URL ``source``; with ``partition_column``, ``bounds``
+    and ``partitions`` the read is split into parallel range queries.
+    """
+    options = dict(options or {})
+    if fmt == "parquet":
+        return spark.read.options(**options).parquet(source)
+    if fmt == "csv":
+        return spark.read.options(header="true", inferSchema="false", **options).csv(source)
+    if fmt != "jdbc":
+        raise ValueError(f"unknown dictionary format {fmt!r}")
+    reader = spark.read.format("jdbc").option("url", source).options(**options)
+    reader = reader.option("query", query) if query else reader.option("dbtable", table)
+    if partition_column and bounds and partitions:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", bounds[0]).option("upperBound", bounds[1])
+                  .option("numPartitions", partitions))
+    return reader.load()

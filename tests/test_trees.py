@@ -101,3 +101,40 @@ def test_closure_against_breadth_first_search(spark, tmp_path):
     assert rows(hierarchy.snomed_ancestor_closure(spark, d)) == want
     assert rows(hierarchy.expand_lists_by_descendants(spark, d)) == [
         ("snomed/x/l.csv", "2"), ("snomed/x/l.csv", "3"), ("snomed/x/l.csv", "5")]
+
+
+def _catalog_lines(spark):
+    return make_lines(spark, {
+        "opcs/a/x.txt": ["code\tterm\tchapter", "A01\tOne\tA"],
+        "opcs/a/b/y.txt": ["code\tterm\tchapter", "B01\t\tB"],
+        "read/r/l.txt": ["readterm\treadcode\tmedcode", "t\tR1\t7", "u\t\t8"],
+        "icd/i/c.csv": ["ICD10 CODE,ICD10 TERM", 'E11,"Diabetes, type 2"'],
+    })
+
+
+def test_catalog_store_parquet_replace_and_append(spark, tmp_path):
+    d = write_tables(spark, tmp_path / "tables", list_lines=_catalog_lines(spark))
+    target = str(tmp_path / "catalog")
+    catalog.load_catalog(spark, d, target, "opcs4")
+    for _ in range(2):
+        catalog.load_catalog(spark, d, target, "read")
+    from codeloom.sources.catalog_store import read_catalog_table
+    lists = rows(read_catalog_table(spark, target, "lists"), "list_id", "list_name", "group_id", "tree")
+    assert lists == [(1, "y.txt", 2, "opcs"), (2, "x.txt", 1, "opcs"), (3, "l.txt", 3, "read")]
+    codes = rows(read_catalog_table(spark, target, "codes").where("tree = 'read'"), "list_id", "medcode", "readcode")
+    assert codes == [(3, "7", "R1"), (3, "8", None)]
+
+
+def test_catalog_store_jdbc(spark, tmp_path):
+    d = write_tables(spark, tmp_path / "tables", list_lines=_catalog_lines(spark))
+    url = f"jdbc:derby:memory:catalog{tmp_path.name};create=true"
+    catalog.load_catalog(spark, d, url, "opcs4")
+    catalog.load_catalog(spark, d, url, "icd10", mode="append")
+    catalog.load_catalog(spark, d, url, "icd10", mode="append")
+    from codeloom.sources.catalog_store import read_catalog_table
+    got = rows(read_catalog_table(spark, url, "lists"), "list_id", "list_name", "tree")
+    assert got == [(1, "y.txt", "opcs"), (2, "x.txt", "opcs"), (3, "c.csv", "icd")]
+    codes = rows(read_catalog_table(spark, url, "codes"), "list_id", "code", "term", "tree")
+    assert [c[:3] for c in codes if c[3] == "icd"] == [(3, "E11", "Diabetes, type 2")]
+    assert rows(read_catalog_table(spark, url, "codes").where("tree = 'opcs'"), "list_id", "code", "term") == [
+        (1, "B01", ""), (2, "A01", "One")]
