@@ -129,3 +129,17 @@ def test_list_comparison(spark, tmp_path):
 def test_no_nested_loop_joins(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_strip_all_and_ignore_case(spark):
+    from codeloom.operators.concepts import match_patterns as match
+    codes = ["E11", "E11.0", "E11.9", "I10", "X60", "X60.1"]
+    concepts = _concepts(spark, [(i + 1, c, c, "ICD10", None) for i, c in enumerate(codes)])
+    pats = spark.createDataFrame([("l", p) for p in ["X60", "X", "E11.X", "e11.9"]], "list_path string, pattern string")
+    got = {}
+    for r in match(pats, concepts, ["ICD10"], wildcard="strip_all").collect():
+        got.setdefault(r.pattern, set()).add(r.concept_code)
+    assert got == {"X": set(codes), "E11.X": {"E11.0", "E11.9"}}
+    folded = {r.concept_code for r in match(pats, concepts, ["ICD10"], ignore_case=True).collect()
+              if r.pattern == "e11.9"}
+    assert folded == {"E11.9"}
