@@ -38,7 +38,7 @@ def export_snomed_to_gold(spark: SparkSession, tables_dir: str, out_root: str, r
     aurum = read_table(spark, tables_dir, "aurum_medcode")
     gold = read_table(spark, tables_dir, "gold_medcode")
     _mirror(concept_lists.snomed_to_gold_frames(lines, aurum, gold), GOLD_MEDCODE, out_root, extension=".txt")
-    write_table(concept_lists.snomed_to_gold_report(lines, aurum, gold), report_path, order=["list_path"])
+    write_table(concept_lists.snomed_to_gold_report_frames(lines, aurum, gold), report_path, order=["list_path"])
 
 
 def export_enriched_readcodes(spark: SparkSession, tables_dir: str, out_root: str) -> None:
