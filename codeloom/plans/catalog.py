@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dataclasses import dataclass
 
 from codeloom.operators.catalog import catalog_files, number_groups, number_lists
+from codeloom.session import materialize
 from codeloom.sources import catalog_store
 from codeloom.sources.list_tree import bind_by_header, bind_by_position
 from codeloom.sources.tables import read_table
@@ -47,7 +48,7 @@ PROFILES = {
 def build_catalog(lines: DataFrame, top: str, group_offset: int = 0, list_offset: int = 0,
                   skip_archives: bool = True):
     """(groups, lists) of one tree; ``lists`` keeps list_path for joining rows."""
-    files = catalog_files(lines.select("list_path"), top, skip_archives)
+    files = materialize(catalog_files(lines.select("list_path"), top, skip_archives))
     groups = number_groups(files, top, group_offset)
     lists = number_lists(files, groups, list_offset)
     return groups, lists

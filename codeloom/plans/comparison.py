@@ -13,24 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.operators import compare
-from codeloom.sources.list_tree import bind_by_header, select_files
+from codeloom.session import materialize
+from codeloom.sources.list_tree import bind_by_header, path_filter
 from codeloom.sources.tables import read_table
 
 
-def side(lines: DataFrame, top: str, column: str) -> tuple[DataFrame, DataFrame]:
-    """(files of the side: path; code rows: path, line_no, code)."""
-    files = select_files(lines, top, ".txt")
-    rel = F.expr(f"substring(list_path, {len(top) + 2})")
-    rows = (bind_by_header(files, [column], "tsv", aliases=["code"])
-            .where(F.col("code").isNotNull())
-            .select(rel.alias("path"), "line_no", "code"))
-    return files.select(rel.alias("path")).distinct(), rows
-
-
 def pairs(lines: DataFrame):
-    sf, s = side(lines, "read", "readcode")
-    tf, t = side(lines, "aurum", "CleansedReadCode")
-    return sf, s, tf, t
+    """(source files, source code rows, target files, target code rows).
+
+    Both sides are parsed in one pass over the lines and materialised once,
+    since every check reads them several times.
+    """
+    files = lines.where(path_filter(F.col("list_path"), "read", ".txt")
+                        | path_filter(F.col("list_path"), "aurum", ".txt"))
+    side = F.substring_index("list_path", "/", 1)
+    rel = F.expr("substring(list_path, length(substring_index(list_path, '/', 1)) + 2)")
+    bound = bind_by_header(files, ["readcode", "CleansedReadCode"], "tsv")
+    rows = materialize(
+        bound.select(side.alias("side"), rel.alias("path"), "line_no",
+                     F.when(side == "read", F.col("readcode")).otherwise(F.col("CleansedReadCode")).alias("code"))
+        .where(F.col("code").isNotNull()))
+    names = materialize(files.select(side.alias("side"), rel.alias("path")).distinct())
+    pick = lambda df, s: df.where(F.col("side") == s).drop("side")
+    return pick(names, "read"), pick(rows, "read"), pick(names, "aurum"), pick(rows, "aurum")
 
 
 def bag_difference_frames(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from codeloom.layouts import AURUM_MEDCODE
 from codeloom.operators.lookup import code_occurrences, exclude_codes as anti_join_codes
 from codeloom.operators.lookup import key_fanout, lookup
 from codeloom.operators.reports import conversion_report, joined_sorted
+from codeloom.session import materialize
 from codeloom.sources.list_tree import bind_by_header, manifest, select_files
 from codeloom.sources.tables import read_table
 
@@ -180,7 +181,7 @@ def identical_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     of 64-bit hashes of the distinct codes), then each member is checked
     exactly against its group's first list, code by code.
     """
-    codes = read_codes(read_table(spark, tables_dir, "list_lines")).select("list_path", "readcode")
+    codes = materialize(read_codes(read_table(spark, tables_dir, "list_lines")).select("list_path", "readcode"))
     wide = "decimal(38,0)"
     prints = codes.groupBy("list_path").agg(
         F.count(F.lit(1)).alias("codes"),
@@ -204,8 +205,8 @@ def similar_lists(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
     """Pairs of Read lists with highly overlapping code sets (exact Jaccard of
     MinHash candidates); lists with fewer than ``min_codes`` codes are ignored."""
     from codeloom.operators.similarity import similar_sets
-    members = (read_rows(read_table(spark, tables_dir, "list_lines"))
-               .where(F.col("readcode").isNotNull())
-               .select(F.col("list_path").alias("set_id"), F.col("readcode").alias("item")))
+    members = materialize(read_rows(read_table(spark, tables_dir, "list_lines"))
+                          .where(F.col("readcode").isNotNull())
+                          .select(F.col("list_path").alias("set_id"), F.col("readcode").alias("item")))
     return similar_sets(members, threshold, min_size=min_codes).select(
         F.col("a").alias("list_a"), F.col("b").alias("list_b"), "jaccard")

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Spark deletes checkpoint files of intermediates once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -55,3 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for intermediates that several later steps consume (parsed list
+    rows, matched patterns): without it each consumer would parse the list
+    table again. The checkpoint is reliable storage, so a lost executor
+    costs a re-read, not a re-parse, and the plan's lineage stops here.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
