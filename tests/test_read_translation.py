@@ -98,7 +98,7 @@ def test_against_duckdb(spark, data_root, name, scale):
     import importlib
     tables_dir = os.path.join(data_root, scale)
     job = None
-    for module in ("read_translation", "dictionaries", "list_audit", "products", "icd"):
+    for module in ("read_translation", "dictionaries", "list_audit", "products", "icd", "concept_lists"):
         job = getattr(importlib.import_module(f"codeloom.plans.{module}"), name, None)
         if job:
             break
