@@ -28,3 +28,24 @@ def ordinal(df: DataFrame, group: Sequence[str], order: str, alias: str = "row_n
     ranked = blocked.withColumn("_local", local).join(offsets, [*group, "_blk"], "inner")
     return ranked.withColumn(alias, (F.col("_off") + F.col("_local")).cast("bigint")).drop(
         "_blk", "_local", "_off")
+
+
+def global_rank(df: DataFrame, order: Sequence[str], alias: str, offset: int = 0) -> DataFrame:
+    """Add the 1-based position of each row in the total order of ``order``
+    (plus ``offset``), without sorting all rows in one task.
+
+    Rows are range-partitioned by the order columns and checkpointed, which
+    fixes which range each row fell into; each range is ranked on its own,
+    and a running sum over per-range counts (one row per range) gives its
+    offset.
+    """
+    from codeloom.session import materialize
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    ranked = ranged.withColumn("_local", local).join(offsets, "_range", "inner")
+    return ranked.withColumn(alias, (F.col("_off") + F.col("_local") + F.lit(offset)).cast("bigint")).drop(
+        "_range", "_local", "_off")

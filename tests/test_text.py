@@ -38,3 +38,18 @@ def test_pattern_classes(spark):
     got = {r.p: (r.e, r.s) for r in df.select("p", is_exact(F.col("p")).alias("e"),
                                                match_stem(F.col("p")).alias("s")).collect()}
     assert got == cases
+
+
+def test_global_rank_matches_sorting(spark):
+    import random
+    from codeloom.operators.ordering import global_rank, ordinal
+    rng = random.Random(3)
+    keys = [f"k{rng.randint(0, 10**6):07d}-{i}" for i in range(2000)]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = {r.k: r.pos for r in global_rank(df, ["k"], "pos", offset=10).collect()}
+    assert got == {k: i + 11 for i, k in enumerate(sorted(keys))}
+    lines = spark.createDataFrame([("a", n) for n in rng.sample(range(100000), 3000)] + [("b", 5)],
+                                  "list_path string, line_no bigint")
+    ranked = {(r.list_path, r.line_no): r.row_no for r in ordinal(lines, ["list_path"], "line_no", block=64).collect()}
+    a_sorted = sorted(n for p, n in ranked if p == "a")
+    assert [ranked[("a", n)] for n in a_sorted] == list(range(1, 3001)) and ranked[("b", 5)] == 1
