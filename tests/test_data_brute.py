@@ -237,3 +237,115 @@ def test_collect_icd_lists(spark, d):
             for _, rec, _, _ in B.rows(p, files[p], ["ICD10 TERM", "ICD10 CODE"]):
                 want.append((folder, i, name, rec["ICD10 TERM"], rec["ICD10 CODE"]))
     assert _rows(icd.collect_icd_lists(spark, d)) == sorted(want, key=_key)
+
+
+def _bfs(adj, start):
+    seen, frontier, depth, out = set(), {start}, 0, {}
+    while frontier:
+        depth += 1
+        nxt = set()
+        for n in frontier:
+            for m in adj.get(n, ()):
+                if m not in seen:
+                    seen.add(m)
+                    out[m] = depth
+                    nxt.add(m)
+        frontier = nxt
+    return out
+
+
+def test_hierarchy(spark, d):
+    from codeloom.plans import hierarchy
+    concepts = {r[0]: r for r in _q(d, "select concept_id, concept_code, vocabulary_id from T(concept)")}
+    snomed = {i for i, r in concepts.items() if r[2] == "SNOMED"}
+    up, down = defaultdict(set), defaultdict(set)
+    for a, b in _q(d, "select concept_id_1, concept_id_2 from T(concept_relationship) where relationship_id = 'Is a'"):
+        if a in snomed and b in snomed:
+            up[a].add(b)
+            down[b].add(a)
+    want = [(s, a, k) for s in up for a, k in _bfs(up, s).items()]
+    assert _rows(hierarchy.snomed_ancestor_closure(spark, d)) == sorted(want, key=_key)
+    by_code = defaultdict(set)
+    for i in snomed:
+        by_code[concepts[i][1]].add(i)
+    expand = set()
+    for lp, rs in B.parse(_files(d), "snomed", ".csv", ["concept_code"]).items():
+        codes = {r[1]["concept_code"] for r in rs if r[1]["concept_code"] is not None}
+        for c in codes:
+            for i in by_code.get(c, ()):
+                for n in _bfs(down, i):
+                    if concepts[n][1] not in codes:
+                        expand.add((lp, concepts[n][1]))
+    assert _rows(hierarchy.expand_lists_by_descendants(spark, d)) == sorted(expand, key=_key)
+
+
+def test_concept_list_translations(spark, d):
+    from codeloom.plans import concept_lists
+    files = _files(d)
+    gold = _q(d, "select * from T(gold_medcode)")
+    gold_by_read = defaultdict(list)
+    for g in gold:
+        gold_by_read[g[1]].append(g)
+    pairs = {(s, r) for r, s in _q(d, "select CleansedReadCode, SnomedCTConceptId from T(aurum_medcode) "
+                                      "where CleansedReadCode is not null and SnomedCTConceptId is not null")}
+    by_concept = defaultdict(set)
+    for s, r in pairs:
+        for g in gold_by_read.get(r, ()):
+            by_concept[s].add(g)
+    want = []
+    for lp, rs in B.parse(files, "snomed", ".csv", ["concept_code"]).items():
+        for c in {r[1]["concept_code"] for r in rs if r[1]["concept_code"] is not None}:
+            want += [(lp,) + tuple(g) for g in by_concept.get(c, ())]
+    assert _rows(concept_lists.snomed_to_gold(spark, d)) == sorted(want, key=_key)
+    enrich = set()
+    for lp, rs in B.parse(files, "read_concepts", ".csv", ["concept_code"]).items():
+        for r in rs:
+            enrich.update((lp,) + tuple(g) for g in gold_by_read.get(r[1]["concept_code"], ()))
+    assert _rows(concept_lists.enrich_readcodes(spark, d)) == sorted(enrich, key=_key)
+
+
+def test_id_or_name_lists(spark, d):
+    files = _files(d)
+    gold = _q(d, "select prodcode, dmdcode, productname from T(gold_prodcode)")
+    aurum = _q(d, "select * from T(aurum_prodcode)")
+    filled = lambda v: v is not None and v != ""
+    cross = defaultdict(set)
+    for p, g, n in gold:
+        for a in aurum:
+            if filled(a[1]) and ((g == a[1]) or (filled(n) and filled(a[3]) and n == a[3])):
+                cross[p].add(a)
+    want = []
+    for lp, rs in B.parse(files, "products", ".txt", ["prodcode"]).items():
+        for p in {r[1]["prodcode"] for r in rs if r[1]["prodcode"] is not None}:
+            want += [(lp,) + tuple(a) for a in cross.get(p, ())]
+    assert _rows(products.products_by_id_or_name(spark, d)) == sorted(want, key=_key)
+
+
+def test_outline_lists(spark, d):
+    atc = _q(d, "select ATC, prodcode, dmdcode, productname from T(atc_products)")
+    paths = {r[0]: r for r in sheets.outline_path(spark, d).collect()}
+    want = []
+    for row_no, _, _, _, c3, _ in _outline(d):
+        for a in atc:
+            if a[0] == pstrip(c3):
+                want.append((row_no, paths[row_no][1], paths[row_no][2], a[1], a[2], a[3]))
+    assert _rows(sheets.lists_from_outline(spark, d)) == sorted(want, key=_key)
+
+
+def test_graph_walks(spark, d):
+    concepts = {r[0]: r for r in _q(d, "select concept_id, concept_code, vocabulary_id, invalid_reason, "
+                                       "valid_end_date from T(concept)")}
+    edges = defaultdict(set)
+    for a, b in _q(d, "select concept_id_1, concept_id_2 from T(concept_relationship)"):
+        edges[a].add(b)
+    voc = lambda i, v: i in concepts and concepts[i][2] == v
+    want = {(i, s, r) for i in concepts if concepts[i][2] in ("ICD10", "ICD10CM")
+            for s in edges.get(i, ()) if voc(s, "SNOMED") for r in edges.get(s, ()) if voc(r, "Read")}
+    assert _rows(icd.follow_relationships(spark, d)) == sorted(want, key=_key)
+    got = _rows(icd.match_patterns(spark, d))
+    assert all(concepts[c][1] == code and concepts[c][2] == v for _, _, c, code, v in got)
+    reached = {(lp, s) for lp, *_, s in icd.snomed_paths(
+        *[spark.read.parquet(f"{d}/{t}.parquet") for t in ("list_lines", "concept", "concept_relationship")])
+        .select("list_path", "s_concept_id").collect()}
+    invalid = [(lp, s, concepts[s][1], concepts[s][3], concepts[s][4]) for lp, s in reached if concepts[s][3]]
+    assert _rows(icd.invalid_concepts_reached(spark, d)) == sorted(invalid, key=_key)
