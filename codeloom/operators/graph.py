@@ -10,6 +10,8 @@ executor's work be recomputed from the last round only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,25 +23,27 @@ def walk(start: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFram
 
     ``start``: (key, node); ``edges``: (src, dst). Returns (key, node,
     depth), one row per reachable (key, node). A node on a cycle through the
-    start node is reached from itself.
+    start node is reached from itself. Each round's new pairs are
+    checkpointed once; the pairs seen so far are the union of those rounds,
+    so nothing is rewritten.
     """
-    spark = start.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(start.sparkSession)
     e = edges.select("src", "dst").distinct()
     frontier = start.select("key", "node").distinct()
-    seen = None
+    rounds: list[DataFrame] = []
     depth = 0
     while depth < max_rounds:
         depth += 1
         step = (frontier.join(e, frontier["node"] == e["src"], "inner")
                 .select("key", F.col("dst").alias("node")).distinct())
-        if seen is not None:
-            step = step.join(seen.select("key", "node"), ["key", "node"], "left_anti")
+        if rounds:
+            seen = reduce(DataFrame.unionByName, [r.select("key", "node") for r in rounds])
+            step = step.join(seen, ["key", "node"], "left_anti")
         step = step.withColumn("depth", F.lit(depth)).checkpoint()
         if step.isEmpty():
             break
-        seen = step if seen is None else seen.unionByName(step).checkpoint()
+        rounds.append(step)
         frontier = step.select("key", "node")
-    if seen is None:
+    if not rounds:
         return start.select("key", "node", F.lit(0).alias("depth")).limit(0)
-    return seen.select("key", "node", F.col("depth").cast("int"))
+    return reduce(DataFrame.unionByName, rounds).select("key", "node", F.col("depth").cast("int"))
