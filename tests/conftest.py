@@ -45,3 +45,11 @@ def rows(df, *cols):
     """Sorted tuples of a DataFrame's rows (all columns when none named)."""
     sel = df.select(*cols) if cols else df
     return sorted((tuple(r) for r in sel.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def scale_dir(data_root, name):
+    """Folder of one data scale under TEST_DATA_DIR; skips when it is missing."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{name} tables not present")
+    return path

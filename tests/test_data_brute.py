@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 import brute as B
+from conftest import scale_dir
 from codeloom.plans import aurum_lists, catalog, icd, products, sheets, xml_release
 
 
@@ -22,7 +23,7 @@ def _rows(df):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def d(request, data_root):
-    return os.path.join(data_root, request.param)
+    return scale_dir(data_root, request.param)
 
 
 def _q(d, sql):

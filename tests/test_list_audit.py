@@ -8,12 +8,13 @@ import duckdb
 import pytest
 
 import brute as B
+from conftest import scale_dir
 from codeloom.plans import concept_lists, list_audit, comparison
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_root):
-    d = os.path.join(data_root, request.param)
+    d = scale_dir(data_root, request.param)
     lines = duckdb.sql(f"select list_path, line_no, line from read_parquet('{d}/list_lines.parquet')").fetchall()
     return d, B.files_by_path(lines)
 

@@ -4,7 +4,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import make_lines, rows, write_tables
+from conftest import make_lines, rows, write_tables, scale_dir
 
 from codeloom.plans import read_translation as rt
 from codeloom.plans import sql as oracles
@@ -96,7 +96,7 @@ def _norm(values):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_duckdb(spark, data_root, name, scale):
     import importlib
-    tables_dir = os.path.join(data_root, scale)
+    tables_dir = scale_dir(data_root, scale)
     job = None
     for module in ("read_translation", "dictionaries", "list_audit", "products", "icd", "concept_lists"):
         job = getattr(importlib.import_module(f"codeloom.plans.{module}"), name, None)
