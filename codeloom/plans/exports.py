@@ -7,8 +7,8 @@ through :mod:`codeloom.sources.writers`, so reruns replace files.
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +85,6 @@ def written_files(spark: SparkSession, root: str) -> DataFrame:
 def write_translated_lists(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the Read-to-Aurum tree and report, then list the files written with their row counts."""
     if out_root is None:
-        key = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
-        out_root = f"{checkpoint_root(spark)}/translated_lists/{key}"
+        out_root = f"{checkpoint_root(spark)}/translated_lists/{uuid.uuid4().hex}"
     export_read_to_aurum(spark, tables_dir, f"{out_root}/lists", f"{out_root}/conversion_report.tsv")
     return written_files(spark, f"{out_root}/lists")

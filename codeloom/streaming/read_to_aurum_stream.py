@@ -33,6 +33,10 @@ from codeloom.sources.list_tree import data_lines, headers
 from codeloom.sources.tables import read_table, table_path
 
 
+# Version of the state layout; a new version starts from fresh state.
+STATE_VERSION = 1
+
+
 def _batch_folder(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch={batch_id}"
 
@@ -89,7 +93,7 @@ def read_to_aurum_stream(spark: SparkSession, tables_dir: str, state_root: str |
     """Run the streaming translation over ``list_lines`` and return its current result."""
     lines_path = table_path(tables_dir, "list_lines")
     if state_root is None:
-        key = hashlib.sha1(os.path.abspath(lines_path).encode()).hexdigest()[:16]
+        key = hashlib.sha1(f"{STATE_VERSION}:{os.path.abspath(lines_path)}".encode()).hexdigest()[:16]
         state_root = f"{checkpoint_root(spark)}/read_to_aurum_stream/{key}"
     run(spark, lines_path, read_table(spark, tables_dir, "aurum_medcode"), state_root)
     return results(spark, state_root)
