@@ -20,8 +20,18 @@ from codeloom.sources.tables import read_table
 from codeloom.sources.writers import derive_path, write_lists, write_table
 
 
+def reject_collisions(df: DataFrame, target: str = "_target") -> None:
+    """Refuse to write when two lists would land in the same output file."""
+    clashes = (df.groupBy(target).agg(F.countDistinct("list_path").alias("_lists"))
+               .where(F.col("_lists") > 1).limit(5).collect())
+    if clashes:
+        names = ", ".join(r[target] for r in clashes)
+        raise ValueError(f"several lists map to the same output file: {names}")
+
+
 def _mirror(df: DataFrame, columns, root: str, **path_options) -> None:
     out = df.withColumn("_target", derive_path(F.col("list_path"), drop_top=True, **path_options))
+    reject_collisions(out)
     write_lists(out, root, columns, target="_target", order=[columns[0]])
 
 
@@ -45,6 +55,7 @@ def export_enriched_readcodes(spark: SparkSession, tables_dir: str, out_root: st
     """GOLD rows of each Read concept list, all files in one flat folder."""
     df = concept_lists.enrich_readcodes(spark, tables_dir)
     out = df.withColumn("_target", F.regexp_replace(F.substring_index("list_path", "/", -1), r"\.[^.]*\z", ".txt"))
+    reject_collisions(out)
     write_lists(out, out_root, GOLD_MEDCODE, target="_target", order=["medcode"])
 
 

@@ -70,3 +70,16 @@ def test_stream_matches_batch_after_restart(spark, tmp_path):
     assert rows(stream.results(spark, root)) == rows(read_translation.read_to_aurum(spark, d))
     stream.run(spark, staged, aurum, root)
     assert rows(stream.results(spark, root)) == rows(read_translation.read_to_aurum(spark, d))
+
+
+def test_colliding_outputs_are_refused(spark, tmp_path):
+    import pytest
+    lines = make_lines(spark, {"read/a/codes.txt": ["readcode", "A"], "read/b/codes.txt": ["readcode", "A"]})
+    gold = spark.createDataFrame([("1", "A", 0, 0, 0, 0, "t", "b")],
+                                 "medcode string, readcode string, clinicalevents bigint, immunisationevents bigint, "
+                                 "referralevents bigint, testevents bigint, readterm string, databasebuild string")
+    flat = make_lines(spark, {"read_concepts/a/codes.csv": ["concept_code", "A"],
+                              "read_concepts/b/codes.csv": ["concept_code", "A"]})
+    d = write_tables(spark, tmp_path / "tables", list_lines=lines.unionByName(flat), gold_medcode=gold)
+    with pytest.raises(ValueError, match="codes.txt"):
+        exports.export_enriched_readcodes(spark, d, str(tmp_path / "flat"))
