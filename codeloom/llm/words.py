@@ -23,8 +23,9 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[0x30:0x3A] = ALPHANUMERIC[0x41:0x5B] = ALPHANUMERIC[0x61:0x7B] = ALPHANUMERIC[0x80:] = True
 
 _random = np.random.default_rng(20240501)
-_BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_BYTE_VALUE[0x41:0x5B] = _BYTE_VALUE[0x61:0x7B]  # A-Z hash like a-z
+EXACT = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+FOLDED = EXACT.copy()
+FOLDED[0x41:0x5B] = EXACT[0x61:0x7B]  # A-Z hash like a-z
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -55,6 +56,16 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(tables)
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run of bytes; ``values`` is EXACT, or FOLDED to ignore the case of A-Z."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * power[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 @dataclass
 class Slice:
     """Texts ``first`` to ``first + count`` of a batch with their word positions.
@@ -76,12 +87,7 @@ class Slice:
 
     def word_hashes(self) -> np.ndarray:
         """64-bit hash of each word with A-Z lower-cased."""
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        power, inverse = _power_tables(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[self.data] * power[:len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        return hash_runs(self.data, self.starts, self.ends, FOLDED)
 
     def gram_hashes(self, hashes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the k words from each word on, and whether they lie in one text."""
@@ -128,3 +134,10 @@ def word_slices(column: pa.Array, letters: np.ndarray = SPACED) -> Iterator[Slic
         starts = np.flatnonzero(after & (~before | edge))
         ends = np.flatnonzero(before & (~after | edge))
         yield Slice(first, data, offsets, starts, ends, np.searchsorted(starts, offsets))
+
+
+def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Concatenate the runs ``values[start:start + length]``."""
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return values[np.arange(total) + np.repeat(starts - ends + lengths, lengths)]
