@@ -85,7 +85,7 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     if ``payloads`` is false.
     """
     files = spark.read.parquet(f"{folder}/{MANIFEST}").select("file")
-    return files.repartition(F.col("file")).mapInArrow(
+    return files.repartition(max(1, files.count())).mapInArrow(  # a task per file
         lambda it: _read_files(it, folder, payloads),
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
 
