@@ -75,12 +75,13 @@ def possible(keys: DataFrame, members: DataFrame, count: int) -> DataFrame:
 
 
 def canonical_url(url: Column) -> Column:
-    """A URL without scheme, ``www.``, tracking parameters, fragment and closing slash, host in lower case."""
+    """Null if there is no host; else a URL without scheme, ``www.``, tracking parameters, fragment and closing slash, host in lower case."""
     host, path = _parts(url)
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     kept = F.array_sort(F.filter(F.split(query, "&"), lambda p: ~p.rlike("^(utm_[^=]*|ref|gclid|fbclid)(=|$)") & (p != "")))
-    return F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, "/$", ""),
-                    F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(F.lit("")))
+    return F.when(host != "", F.concat(
+        F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, "/$", ""),
+        F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(F.lit(""))))
 
 
 def _folded(text: Column) -> Column:

@@ -1,0 +1,14 @@
+import os
+import sys
+
+import pytest
+
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+
+
+@pytest.fixture(scope="session")
+def spark():
+    from codeloom.session import build_session
+    session = build_session("local[4]", app_name="codeloom-tests", shuffle_partitions=4)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
