@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 # One CSV field after a separating comma: a double-quoted field whose quotes
 # are doubled inside, or a run of non-comma characters. A comma is put in
 # front of the line so that every field, the first included, follows one.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Text after a closing quote belongs to the field. Possessive quantifiers keep
+# the match iterative, so that a field may have any length.
+_CSV_FIELD = r',((?:"(?:[^"]++|"")*+")?[^,]*)'
+_QUOTED = r'\A"((?:[^"]++|"")*+)"(.*+)\z'
 
 
 def strip_cr(line: Column) -> Column:
@@ -38,17 +41,16 @@ def tsv_fields(line: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """Split a line by CSV rules with double-quote quoting.
 
-    A field wholly enclosed in quotes loses them, and doubled quotes inside
-    it become one; any other field is taken verbatim.
+    A quoted part at the start of a field loses its quotes, and doubled quotes
+    inside it become one; everything else is taken verbatim.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(raw, _unquote)
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    part = lambda i: F.regexp_extract(field, "(?s)" + _QUOTED, i)
+    return F.when(field.rlike("(?s)" + _QUOTED), F.concat(F.replace(part(1), F.lit('""'), F.lit('"')), part(2))).otherwise(field)
 
 
 def split_fields(line: Column, fmt: str | Column) -> Column:

@@ -12,15 +12,14 @@ def multiplicities(rows: DataFrame, key: str, code: str, alias: str) -> DataFram
     return rows.groupBy(key, code).agg(F.count(F.lit(1)).alias(alias))
 
 
-def bag_difference(left: DataFrame, right: DataFrame, key: str = "path", code: str = "code") -> DataFrame:
+def bag_difference(left: DataFrame, right: DataFrame, both: DataFrame, key: str = "path", code: str = "code") -> DataFrame:
     """Multiset difference both ways per key: key, side, code, count.
 
-    ``left``/``right`` hold one row per code occurrence. Keys must be
-    present on both sides for a difference to be reported.
+    ``left``/``right`` hold one row per code occurrence; ``both`` holds the
+    keys to compare, which may have no codes on one side.
     """
     l = multiplicities(left, key, code, "_l")
     r = multiplicities(right, key, code, "_r")
-    both = left.select(key).distinct().join(right.select(key).distinct(), key, "inner")
     full = l.join(r, [key, code], "full_outer").join(both, key, "left_semi")
     diff = F.coalesce("_l", F.lit(0)) - F.coalesce("_r", F.lit(0))
     return (full.select(key, code, diff.alias("_d"))

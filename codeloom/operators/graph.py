@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from codeloom.session import checkpoint_root
 
 
-def walk(start: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def walk(start: DataFrame, edges: DataFrame) -> DataFrame:
     """Nodes reachable in one or more steps, with the fewest steps.
 
     ``start``: (key, node); ``edges``: (src, dst). Returns (key, node,
@@ -32,7 +32,7 @@ def walk(start: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFram
     frontier = start.select("key", "node").distinct()
     rounds: list[DataFrame] = []
     depth = 0
-    while depth < max_rounds:
+    while True:  # ends by itself, since pairs seen before are removed
         depth += 1
         step = (frontier.join(e, frontier["node"] == e["src"], "inner")
                 .select("key", F.col("dst").alias("node")).distinct())

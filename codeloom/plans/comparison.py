@@ -39,8 +39,8 @@ def pairs(lines: DataFrame):
 
 
 def bag_difference_frames(lines: DataFrame) -> DataFrame:
-    _, s, _, t = pairs(lines)
-    return compare.bag_difference(s, t)
+    sources, s, targets, t = pairs(lines)
+    return compare.bag_difference(s, t, sources.join(targets, "path", "left_semi"))
 
 
 def bag_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def check_conversion_frames(lines: DataFrame) -> DataFrame:
     paired = F.col("_has_s") & F.col("_has_t")
     unequal = counts.where(paired & (F.col("_sn") != F.col("_tn"))).select("path")
     equal = counts.where(paired & (F.col("_sn") == F.col("_tn"))).select("path")
-    bags = (compare.bag_difference(s.join(unequal, "path", "left_semi"), t.join(unequal, "path", "left_semi"))
+    bags = (compare.bag_difference(s.join(unequal, "path", "left_semi"), t.join(unequal, "path", "left_semi"), unequal)
             .select("path", F.col("side").alias("kind"), "code", "count"))
     positional = (compare.compare_by_position(s.join(equal, "path", "left_semi"),
                                               t.join(equal, "path", "left_semi"))

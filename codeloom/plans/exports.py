@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.layouts import AURUM_MEDCODE, AURUM_PRODCODE, GOLD_MEDCODE
-from codeloom.plans import aurum_lists, concept_lists, icd, products, read_translation
+from codeloom.plans import aurum_lists, concept_lists, icd, products, read_translation, sheets
 from codeloom.session import checkpoint_root
 from codeloom.sources.tables import read_table
 from codeloom.sources.writers import derive_path, write_lists, write_table
@@ -54,9 +54,15 @@ def export_snomed_to_gold(spark: SparkSession, tables_dir: str, out_root: str, r
 def export_enriched_readcodes(spark: SparkSession, tables_dir: str, out_root: str) -> None:
     """GOLD rows of each Read concept list, all files in one flat folder."""
     df = concept_lists.enrich_readcodes(spark, tables_dir)
-    out = df.withColumn("_target", F.regexp_replace(F.substring_index("list_path", "/", -1), r"\.[^.]*\z", ".txt"))
-    reject_collisions(out)
-    write_lists(out, out_root, GOLD_MEDCODE, target="_target", order=["medcode"])
+    name = F.regexp_replace(F.substring_index("list_path", "/", -1), r"\.[^.]*\z", ".txt")
+    # Lists of equal names in different folders take their folders into the file name.
+    files = df.select("list_path").distinct().withColumn("_name", name)
+    shared = files.groupBy("_name").count().where("count > 1").select("_name", F.lit(True).alias("_shared"))
+    long_name = F.regexp_replace(F.regexp_replace("list_path", r"\.[^.]*\z", ".txt"), "^[^/]*/", "")
+    files = files.join(shared, "_name", "left").select("list_path", F.when(
+        F.col("_shared"), F.replace(long_name, F.lit("/"), F.lit("_"))).otherwise(F.col("_name")).alias("_target"))
+    reject_collisions(files)
+    write_lists(df.join(files, "list_path"), out_root, GOLD_MEDCODE, target="_target", order=["medcode"])
 
 
 def export_products_by_id(spark: SparkSession, tables_dir: str, out_root: str, report_path: str) -> None:
@@ -64,15 +70,47 @@ def export_products_by_id(spark: SparkSession, tables_dir: str, out_root: str, r
     write_table(products.products_by_id_report(spark, tables_dir), report_path, order=["list_path"])
 
 
+def export_products_by_id_or_name(spark: SparkSession, tables_dir: str, out_root: str, report_path: str) -> None:
+    _mirror(products.products_by_id_or_name(spark, tables_dir), AURUM_PRODCODE, out_root)
+    write_table(products.products_by_id_or_name_report(spark, tables_dir), report_path, order=["list_path"])
+
+
+def export_products_by_hierarchy(spark: SparkSession, tables_dir: str, out_root: str, report_path: str) -> None:
+    _mirror(products.products_by_hierarchy(spark, tables_dir), AURUM_PRODCODE, out_root)
+    write_table(products.products_by_hierarchy_report(spark, tables_dir), report_path, order=["list_path"])
+
+
+def export_category_lists(spark: SparkSession, tables_dir: str, out_root: str, report_path: str) -> None:
+    """One file per category with the rows of all its runs, and the report per run."""
+    lists = sheets.lists_from_categories(spark, tables_dir)
+    write_lists(lists, out_root, ["MedCodeId", "Term", "SnomedCTConceptId"], target="list_name", order=["run_id", "row_no", "MedCodeId"])
+    write_table(sheets.category_report(spark, tables_dir), report_path, order=["run_id"])
+
+
+def export_outline_lists(spark: SparkSession, tables_dir: str, out_root: str, report_path: str) -> None:
+    """One file per outline leaf below its two folders, and the report per leaf."""
+    lists = sheets.lists_from_outline(spark, tables_dir).withColumn("_target", F.concat_ws("/", "folder", "file"))
+    write_lists(lists, out_root, ["prodcode", "dmdcode", "productname"], target="_target", order=["row_no", "prodcode"])
+    write_table(sheets.outline_report(spark, tables_dir), report_path, order=["row_no"])
+
+
 def export_icd_to_snomed(spark: SparkSession, tables_dir: str, out_root: str) -> None:
     """Aurum lists with lower-cased stems, and link tables under ``link/``."""
-    lists = icd.icd_to_snomed(spark, tables_dir)
-    _mirror(lists, AURUM_MEDCODE, out_root, extension=".txt", lower_stem=True)
-    links = icd.icd_links_snomed(spark, tables_dir)
-    cols = [c for c in links.columns if c != "list_path"]
+    _mirror(icd.icd_to_snomed(spark, tables_dir), AURUM_MEDCODE, out_root, extension=".txt", lower_stem=True)
+    _links(icd.icd_links_snomed(spark, tables_dir), out_root)
+
+
+def export_icd_to_read(spark: SparkSession, tables_dir: str, out_root: str) -> None:
+    """GOLD lists with lower-cased stems, and link tables under ``link/``."""
+    _mirror(icd.icd_to_read(spark, tables_dir), GOLD_MEDCODE, out_root, extension=".txt", lower_stem=True)
+    _links(icd.icd_links_read(spark, tables_dir), out_root)
+
+
+def _links(links: DataFrame, out_root: str) -> None:
     out = links.withColumn("_target", F.concat(F.lit("link/"), derive_path(
         F.col("list_path"), suffix="_link", extension=".txt", lower_stem=True, drop_top=True)))
-    write_lists(out, out_root, cols, target="_target", order=["concept_code"])
+    reject_collisions(out)
+    write_lists(out, out_root, [c for c in links.columns if c != "list_path"], target="_target", order=["concept_code"])
 
 
 def export_extra_codes(spark: SparkSession, tables_dir: str, out_root: str, report_path: str) -> None:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codeloom.sources.tables import read_if_present
+
 TABLES = ("groups", "lists", "codes")
 ID_COLUMN = {"groups": "group_id", "lists": "list_id"}
 
@@ -79,9 +81,9 @@ def catalog_maxima(spark, target: str, exclude_tree: str | None = None,
     """
     out = []
     for name in ("groups", "lists"):
-        try:
-            df = read_catalog_table(spark, target, name, jdbc_options)
-        except Exception:
+        df = (_existing(spark, target, name, jdbc_options or {}) if target.startswith("jdbc:")
+              else read_if_present(spark, f"{target.rstrip('/')}/{name}"))
+        if df is None:
             out.append(0)
             continue
         per_tree = df.groupBy("tree").agg(F.max(ID_COLUMN[name]).alias("_m"))

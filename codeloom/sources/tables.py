@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,6 +21,16 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
     return [read_table(spark, tables_dir, n) for n in names]
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """Parquet files at ``path``, or None if the path does not exist; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_dictionary(spark: SparkSession, source: str, table: str | None = None, *,
                     query: str | None = None, fmt: str = "parquet", options: dict | None = None,
                     partition_column: str | None = None, bounds: tuple[int, int] | None = None,

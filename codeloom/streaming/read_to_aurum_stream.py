@@ -30,24 +30,27 @@ from codeloom.operators.lookup import code_occurrences, lookup
 from codeloom.plans.read_translation import read_list_files
 from codeloom.session import checkpoint_root
 from codeloom.sources.list_tree import data_lines, headers
-from codeloom.sources.tables import read_table, table_path
+from codeloom.sources.tables import read_if_present, read_table, table_path
 
 
 # Version of the state layout; a new version starts from fresh state.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def _batch_folder(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch={batch_id}"
 
 
-def _read_batches(spark: SparkSession, root: str, name: str, upto: int, schema: str) -> DataFrame:
-    path = f"{root}/{name}"
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch") <= upto).drop("batch")
+def _waiting(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Lines that still wait for their header after a batch; none before the first batch."""
+    waiting = read_if_present(spark, _batch_folder(root, "pending", batch_id))
+    return spark.createDataFrame([], "list_path string, line_no bigint, text string") if waiting is None else waiting
+
+
+def _version(df: DataFrame) -> int:
+    """Changes when a file of the table is added, removed or rewritten."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0))).first()[0]
 
 
 def process_batch(batch: DataFrame, batch_id: int, aurum: DataFrame, root: str) -> None:
@@ -55,8 +58,8 @@ def process_batch(batch: DataFrame, batch_id: int, aurum: DataFrame, root: str)
     files = read_list_files(batch)
     hdr = headers(files, "tsv").select("list_path", F.array_position("header", "readcode").cast("int").alias("pos"))
     hdr.write.mode("overwrite").parquet(_batch_folder(root, "headers", batch_id))
-    known = _read_batches(spark, root, "headers", batch_id, "list_path string, pos int")
-    waiting = _read_batches(spark, root, "pending", batch_id - 1, "list_path string, line_no bigint, text string")
+    known = (spark.read.parquet(f"{root}/headers").where(F.col("batch") <= batch_id).drop("batch"))
+    waiting = _waiting(spark, root, batch_id - 1)
     lines = data_lines(files).select("list_path", "line_no", "text").unionByName(waiting)
     bound = lines.join(known, "list_path", "left")
     rows = bound.where(F.col("pos").isNotNull()).select(
@@ -93,7 +96,8 @@ def read_to_aurum_stream(spark: SparkSession, tables_dir: str, state_root: str |
     """Run the streaming translation over ``list_lines`` and return its current result."""
     lines_path = table_path(tables_dir, "list_lines")
     if state_root is None:
-        key = hashlib.sha1(f"{STATE_VERSION}:{os.path.abspath(lines_path)}".encode()).hexdigest()[:16]
+        versions = [_version(read_table(spark, tables_dir, name)) for name in ("list_lines", "aurum_medcode")]
+        key = hashlib.sha1(f"{STATE_VERSION}:{lines_path}:{versions}".encode()).hexdigest()[:16]
         state_root = f"{checkpoint_root(spark)}/read_to_aurum_stream/{key}"
     run(spark, lines_path, read_table(spark, tables_dir, "aurum_medcode"), state_root)
     return results(spark, state_root)
