@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codeloom.llm.stored import stored
 from codeloom.llm.words import ALPHANUMERIC, Slice, word_slices
 from codeloom.session import materialize
 from codeloom.sources.tables import read_table
@@ -69,7 +70,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, share
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that do not repeat benchmark items, with all their columns."""
-    bad = benchmark_overlap(docs, items).where("contaminated").select("doc_id")
+    bad = stored(benchmark_overlap(docs, items).where("contaminated").select("doc_id"))
     return docs.join(bad, "doc_id", "left_anti")
 
 

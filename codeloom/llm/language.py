@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codeloom.llm.stored import stored
 from codeloom.llm.words import byte_slices
 from codeloom.sources.tables import read_table
 
@@ -175,8 +176,8 @@ def held_out() -> Column:
 
 def drop_unidentified(docs: DataFrame, least: float = 0.4) -> DataFrame:
     """Documents whose language is identified with a score of ``least`` or more, with all their columns."""
-    found = identify(docs, train_network(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi")
+    found = identify(docs, train_network(docs)).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
+    return docs.join(stored(found.select("doc_id")), "doc_id", "left_anti")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.llm.components import connected_components
+from codeloom.llm.stored import stored
 from codeloom.llm.streams import sorted_groups
 from codeloom.llm.words import Slice, mix, word_slices
 from codeloom.session import materialize
@@ -65,7 +66,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, with all its columns."""
     groups = near_duplicate_groups(docs, shingle, percent)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(stored(groups.where("doc_id <> component_id").select("doc_id")), "doc_id", "left_anti")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
