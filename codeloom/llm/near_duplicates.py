@@ -8,9 +8,12 @@ m - d words. A document is filed under its d + 1 fullest words: the fullest
 word that two similar documents share is always among them, and full words
 hardly ever agree by chance.
 
-Documents that share a filed word form clusters. Inside a cluster, sets are
-compared exactly, block by block, and only links that join two groups are
-written, so copies never multiply into pairs.
+Documents that share a filed word form clusters. Texts with common passages
+can chain these into large ones, so sets are first compared by short bit
+sketches, whose Hamming distance is at most the number of differing shingles.
+In the small clusters that remain, sets are compared exactly. Both comparisons
+go block by block and write only links that join two groups, so copies never
+multiply into pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +35,9 @@ from codeloom.sources.tables import read_table
 BLOCK_SETS = 256        # sets that one block comparison takes from a large cluster, while it has up to MOST_BLOCKS blocks
 MOST_BLOCKS = 16
 BLOCK_SHINGLES = 2_000_000  # shingles in a block at most, but for a single longer text
+SKETCHED_SETS = 1024    # the same two limits where only bit sketches are compared
+SKETCHED_SHINGLES = 8_000_000
+LEAST_VOLUME = 500      # shingles that a smaller set counts as, which limits the sets of a block
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
@@ -52,7 +58,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     shared = (filed.repartition(F.col("word")).sortWithinPartitions("word", "set_id")
               .mapInArrow(_stars, "a long, b long"))
     clusters = connected_components(shared)
-    links = connected_components(_exact_links(docs, sizes, clusters, shingle, percent))
+    clusters = connected_components(_sketch_links(docs, _members(sizes, clusters, percent), shingle, percent))
+    links = connected_components(_exact_links(docs, _members(sizes, clusters, percent), shingle, percent))
 
     labelled = sizes.join(links, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
@@ -74,28 +81,49 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle=4, percent=85)
 
 
-def _exact_links(docs: DataFrame, sizes: DataFrame, clusters: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that span the groups of similar sets of each cluster."""
+def _members(sizes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """One document per distinct set of each cluster, with its cluster, size and size band."""
     members = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     one_text = sizes.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    members = materialize(members.join(one_text, F.col("node") == F.col("set_id"))
-                          .select("doc_id", "root", _band("n_shingles", percent).alias("band"), "n_shingles"))
+    return stored(members.join(one_text, F.col("node") == F.col("set_id"))
+                  .select("doc_id", "root", _band("n_shingles", percent).alias("band"), "n_shingles"))
+
+
+def _places(members: DataFrame, sets: int, shingles: int) -> DataFrame:
+    """``doc_id, band, place``: the comparisons that each set takes part in.
+
+    Large clusters are cut into blocks of about ``sets`` sets, or of more if
+    that gives over MOST_BLOCKS blocks, but of ``shingles`` shingles at most.
+    """
     # A set meets the sets of its own size band and, as the smaller one, those of the next.
     placed = members.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
-    volume = placed.groupBy("root", "band").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    volume = placed.groupBy("root", "band").agg(
+        F.count("*").alias("sets"), F.sum(F.greatest("n_shingles", F.lit(LEAST_VOLUME))).alias("shingles"))
     blocks = volume.where("sets > 1").select("root", "band", F.greatest(
-        F.ceil(F.col("shingles") / BLOCK_SHINGLES),
-        F.least(F.lit(MOST_BLOCKS), F.ceil(F.col("sets") / BLOCK_SETS))).cast("int").alias("blocks"))
+        F.ceil(F.col("shingles") / shingles), F.least(F.lit(MOST_BLOCKS), F.ceil(F.col("sets") / sets))).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     # Each pair of blocks is one comparison; a set joins the comparisons of its block.
-    places = (placed.join(blocks, ["root", "band"])
-              .withColumn("own", own)
-              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .select("doc_id", F.xxhash64("root", "band", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
+    return stored(placed.join(blocks, ["root", "band"])
+                  .withColumn("own", own)
+                  .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+                  .select("doc_id", "band", F.xxhash64("root", "band", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
+
+
+def _sketch_links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that span the sets of each cluster whose bit sketches allow the similarity."""
+    sketches = (docs.join(members.select("doc_id"), "doc_id", "left_semi")
+                .mapInArrow(lambda it: _sketch_rows(it, shingle, percent), "doc_id long, band int, set_id long, size long, sketch binary"))
+    return (sketches.join(_places(members, SKETCHED_SETS, SKETCHED_SHINGLES), ["doc_id", "band"])
+            .repartition(F.col("place")).sortWithinPartitions("place").select("place", "set_id", "size", "sketch")
+            .mapInArrow(lambda it: _compare_sketches(it, percent), "a long, b long"))
+
+
+def _exact_links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that span the groups of similar sets of each cluster."""
     sets = (docs.join(members.select("doc_id"), "doc_id", "left_semi")
             .mapInArrow(lambda it: _sets(it, shingle), "doc_id long, set_id long, shingles binary"))
-    return (sets.join(places, "doc_id").repartition(F.col("place")).sortWithinPartitions("place")
-            .select("place", "set_id", "shingles")
+    return (sets.join(_places(members, BLOCK_SETS, BLOCK_SHINGLES), "doc_id")
+            .repartition(F.col("place")).sortWithinPartitions("place").select("place", "set_id", "shingles")
             .mapInArrow(lambda it: _compare(it, percent), "a long, b long"))
 
 
@@ -223,6 +251,30 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": pairs[0], "b": pairs[1]})
 
 
+def _sketch_rows(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The bit sketches of each set for its own size band and for the next one."""
+    for batch in batches:
+        for part in word_slices(batch.column("text")):
+            grams, bounds = _shingle_sets(part, shingle)
+            sizes = np.diff(bounds)
+            tops = np.array(band_tops(percent, 2 * int(sizes.max(initial=1)) + 2))
+            home = np.searchsorted(tops, sizes)
+            for band in (home, home + 1):
+                sketches = [bit_sketch(grams[a:b], top).tobytes() for a, b, top in zip(bounds[:-1].tolist(), bounds[1:].tolist(), tops[band].tolist())]
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(part.first, part.count), "band": band.astype(np.int32),
+                                       "set_id": _set_ids(grams, bounds), "size": sizes, "sketch": pa.array(sketches, pa.binary())})
+
+
+def _compare_sketches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for group in sorted_groups(batches, ["place"]):
+        ids, sizes = group["set_id"].to_numpy(), group["size"].to_numpy()
+        sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        found = _spanning(sizes, sketches, percent)
+        if found:
+            a, b = np.array(found).T
+            yield pa.record_batch({"a": ids[a], "b": ids[b]})
+
+
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for group in sorted_groups(batches, ["place"]):
         ids = group["set_id"].to_numpy()
@@ -234,27 +286,35 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of positions that connect every group of similar sets, each set being sorted and distinct.
+    """Pairs of positions that connect every group of similar sets, each set being sorted and distinct."""
+    sizes = np.array([len(s) for s in sets])
+    sketches = np.stack([bit_sketch(s, int(sizes.mean())) for s in sets]) if len(sets) > 3 else None
+    return _spanning(sizes, sketches, percent, sets)
+
+
+def _spanning(sizes: np.ndarray, sketches: np.ndarray | None, percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links between sets that may be similar by size and sketch and, where ``sets`` are given, are.
 
     A set found similar leaves the open ones, so large groups of copies take
     about one comparison per set. Bit sketches rule out most other pairs:
     each differing shingle flips one bit.
     """
-    sizes = np.array([len(s) for s in sets])
-    sketches = _bit_sketches(sets, sizes) if len(sets) > 3 else None
-    open_, links = np.arange(len(sets)), []
+    open_, links = np.arange(len(sizes)), []
     while len(open_):
         queue, open_ = [int(open_[0])], open_[1:]
         while queue and len(open_):
             x = queue.pop()
             near = np.minimum(sizes[open_], sizes[x]) * 100 >= np.maximum(sizes[open_], sizes[x]) * percent
+            joined = np.flatnonzero(near)
             if sketches is not None:
-                flipped = np.bitwise_count(sketches[open_] ^ sketches[x]).sum(axis=1, dtype=np.int64)
-                near &= flipped * (100 + percent) <= (sizes[open_] + sizes[x]) * (100 - percent)
-            joined = [i for i in np.flatnonzero(near).tolist() if _similar(sets[x], sets[open_[i]], percent)]
-            links += [(x, int(open_[i])) for i in joined]
-            queue += open_[joined].tolist()
-            open_ = np.delete(open_, joined)
+                flipped = np.bitwise_count(sketches[open_[joined]] ^ sketches[x]).sum(axis=1, dtype=np.int64)
+                joined = joined[flipped * (100 + percent) <= (sizes[open_[joined]] + sizes[x]) * (100 - percent)]
+            if sets is not None:
+                joined = np.array([i for i in joined.tolist() if _similar(sets[x], sets[open_[i]], percent)], int)
+            if len(joined):
+                links += [(x, i) for i in open_[joined].tolist()]
+                queue += open_[joined].tolist()
+                open_ = np.delete(open_, joined)
     return links
 
 
@@ -265,11 +325,8 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _bit_sketches(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """Parity of the shingles that fall on each bit, about four bits to a shingle of the mean set."""
-    words = int(min(1024, max(4, sizes.mean() // 16)))
-    sketches = np.zeros((len(sets), words), np.uint64)
-    for row, s in zip(sketches, sets):
-        bit = (s >> np.uint64(17)) % np.uint64(64 * words)
-        np.bitwise_xor.at(row, (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
-    return sketches
+def bit_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
+    """Parity of the shingles that fall on each bit, with about four bits to a shingle for sets of ``size`` shingles."""
+    bits = 64 * min(1024, max(4, size // 16))
+    counts = np.bincount(((shingles >> np.uint64(17)) % np.uint64(bits)).astype(np.intp), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
