@@ -37,6 +37,7 @@ MOST_BLOCKS = 16
 BLOCK_SHINGLES = 2_000_000  # shingles in a block at most, but for a single longer text
 SKETCHED_SETS = 1024    # the same two limits where only bit sketches are compared
 SKETCHED_SHINGLES = 8_000_000
+NODE = "xxhash64(set_id, band)"  # a set in one of its two size bands
 LEAST_VOLUME = 500      # shingles that a smaller set counts as, which limits the sets of a block
 
 
@@ -54,8 +55,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     sizes = materialize(docs.mapInArrow(lambda it: _set_rows(it, shingle), "doc_id long, n_shingles long, set_id long"))
-    filed = docs.select("text").mapInArrow(lambda it: _filed_words(it, shingle, percent), "word long, set_id long")
-    shared = (filed.repartition(F.col("word")).sortWithinPartitions("word", "set_id")
+    filed = (docs.select("text").mapInArrow(lambda it: _filed_words(it, shingle, percent), "word long, set_id long, band int")
+             .select("word", F.expr(NODE).alias("node")))
+    shared = (filed.repartition(F.col("word")).sortWithinPartitions("word", "node")
               .mapInArrow(_stars, "a long, b long"))
     clusters = connected_components(shared)
     clusters = connected_components(_sketch_links(docs, _members(sizes, clusters, percent), shingle, percent))
@@ -82,11 +84,18 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _members(sizes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """One document per distinct set of each cluster, with its cluster, size and size band."""
+    """One document per distinct set of each cluster, with its cluster, size and size band.
+
+    A set meets the sets of its own size band and, as the smaller one, those
+    of the next. It is a separate node in each, so that clusters do not chain
+    from band to band.
+    """
     members = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
-    one_text = sizes.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    return stored(members.join(one_text, F.col("node") == F.col("set_id"))
-                  .select("doc_id", "root", _band("n_shingles", percent).alias("band"), "n_shingles"))
+    one_text = (sizes.where("n_shingles > 0").groupBy("set_id")
+                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+                .withColumn("band", _band("n_shingles", percent))
+                .withColumn("band", F.explode(F.array("band", F.col("band") + 1))).withColumn("node", F.expr(NODE)))
+    return stored(members.join(one_text, "node").select("doc_id", "root", "band", "n_shingles"))
 
 
 def _places(members: DataFrame, sets: int, shingles: int) -> DataFrame:
@@ -95,26 +104,24 @@ def _places(members: DataFrame, sets: int, shingles: int) -> DataFrame:
     Large clusters are cut into blocks of about ``sets`` sets, or of more if
     that gives over MOST_BLOCKS blocks, but of ``shingles`` shingles at most.
     """
-    # A set meets the sets of its own size band and, as the smaller one, those of the next.
-    placed = members.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
-    volume = placed.groupBy("root", "band").agg(
+    volume = members.groupBy("root", "band").agg(
         F.count("*").alias("sets"), F.sum(F.greatest("n_shingles", F.lit(LEAST_VOLUME))).alias("shingles"))
     blocks = volume.where("sets > 1").select("root", "band", F.greatest(
         F.ceil(F.col("shingles") / shingles), F.least(F.lit(MOST_BLOCKS), F.ceil(F.col("sets") / sets))).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     # Each pair of blocks is one comparison; a set joins the comparisons of its block.
-    return stored(placed.join(blocks, ["root", "band"])
+    return stored(members.join(blocks, ["root", "band"])
                   .withColumn("own", own)
                   .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
                   .select("doc_id", "band", F.xxhash64("root", "band", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
 
 
 def _sketch_links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that span the sets of each cluster whose bit sketches allow the similarity."""
+    """Links ``a, b`` that span the nodes of each cluster whose bit sketches allow the similarity."""
     sketches = (docs.join(members.select("doc_id"), "doc_id", "left_semi")
                 .mapInArrow(lambda it: _sketch_rows(it, shingle, percent), "doc_id long, band int, set_id long, size long, sketch binary"))
     return (sketches.join(_places(members, SKETCHED_SETS, SKETCHED_SHINGLES), ["doc_id", "band"])
-            .repartition(F.col("place")).sortWithinPartitions("place").select("place", "set_id", "size", "sketch")
+            .select("place", F.expr(NODE).alias("node"), "size", "sketch").repartition(F.col("place")).sortWithinPartitions("place")
             .mapInArrow(lambda it: _compare_sketches(it, percent), "a long, b long"))
 
 
@@ -205,7 +212,7 @@ def _filed_words(batches: Iterator[pa.RecordBatch], shingle: int, percent: int)
             home = np.searchsorted(tops, sizes)
             for band in (home, home + 1):
                 word, owner = file_words(tokens, sizes, band, tops[band], percent)
-                yield pa.record_batch({"word": word.view(np.int64), "set_id": ids[fresh][owner]})
+                yield pa.record_batch({"word": word.view(np.int64), "set_id": ids[fresh][owner], "band": band[owner].astype(np.int32)})
 
 
 def file_words(tokens: np.ndarray, sizes: np.ndarray, band: np.ndarray, top: np.ndarray,
@@ -234,12 +241,12 @@ def file_words(tokens: np.ndarray, sizes: np.ndarray, band: np.ndarray, top: np.
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the sets filed under one word to the first of them; rows come sorted by word."""
+    """Link the nodes filed under one word to the first of them; rows come sorted by word."""
     word, first = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        words, sets = batch.column("word").to_numpy(), batch.column("set_id").to_numpy()
+        words, sets = batch.column("word").to_numpy(), batch.column("node").to_numpy()
         begins = np.ones(len(words), bool)
         begins[1:] = words[1:] != words[:-1]
         begins[0] = word is None or words[0] != word
@@ -267,7 +274,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], shingle: int, percent: int)
 
 def _compare_sketches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for group in sorted_groups(batches, ["place"]):
-        ids, sizes = group["set_id"].to_numpy(), group["size"].to_numpy()
+        ids, sizes = group["node"].to_numpy(), group["size"].to_numpy()
         sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
         found = _spanning(sizes, sketches, percent)
         if found:
