@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.layouts import AURUM_MEDCODE, AURUM_PRODCODE, GOLD_MEDCODE
-from codeloom.plans import aurum_lists, concept_lists, icd, products, read_translation, sheets
+from codeloom.plans import aurum_lists, concept_lists, icd, list_audit, products, read_translation, sheets
 from codeloom.session import checkpoint_root
 from codeloom.sources.tables import read_table
 from codeloom.sources.writers import derive_path, write_lists, write_table
@@ -119,6 +119,12 @@ def export_extra_codes(spark: SparkSession, tables_dir: str, out_root: str, repo
     write_table(aurum_lists.extras_report(spark, tables_dir), report_path, order=["list_path"])
 
 
+def export_list_faults(spark: SparkSession, tables_dir: str, out_root: str, faults_path: str) -> None:
+    """The unreadable lines of each list, in a file at the list's own path, and the table of faults."""
+    write_lists(list_audit.quarantine_bad_lines(spark, tables_dir), out_root, ["line_no", "reason", "line"], order=["line_no"])
+    write_table(list_audit.validate_list_files(spark, tables_dir), faults_path, order=["list_path", "issue"])
+
+
 def written_files(spark: SparkSession, root: str) -> DataFrame:
     """file (relative to ``root``) and data_lines of every written list file."""
     base = root.rstrip("/")

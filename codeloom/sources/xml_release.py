@@ -2,8 +2,9 @@
 
 Each document is parsed by Spark's XML reader (``from_xml``) with an
 all-string schema, so leading zeros and inner white space stay as written
-and entities are decoded; an absent or empty field becomes ''. Documents are
-release part files, so one document bounds the memory of one row.
+and entities are decoded; an absent or empty field becomes ''. A malformed
+document fails the job, since its rows would be missing otherwise. Documents
+are release part files, so one document bounds the memory of one row.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
 
 
 def _row_type(fields: Sequence[str]) -> str:

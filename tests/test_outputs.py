@@ -3,9 +3,11 @@
 import csv
 import os
 
+import pytest
 from conftest import make_lines, rows, write_tables
 
 from codeloom.plans import exports, read_translation
+from codeloom.sources.writers import write_lists
 from codeloom.streaming import read_to_aurum_stream as stream
 
 AURUM_MED = "MedCodeId string, Term string, OriginalReadCode string, CleansedReadCode string, " \
@@ -40,6 +42,24 @@ def test_export_round_trip(spark, tmp_path):
     assert rows(exports.written_files(spark, f"{out}/lists")) == [("a b+c/x.txt", 2), ("d/y.txt", 2)]
 
 
+def test_failed_list_leaves_no_file(spark, tmp_path):
+    df = spark.createDataFrame([("a/x.txt", "1"), ("a/y.txt", "\u0416")], "list_path string, code string")
+    with pytest.raises(Exception, match="encode"):
+        write_lists(df, str(tmp_path / "out"), ["code"], encoding="latin-1")
+    assert not [f for _, _, files in os.walk(tmp_path / "out") for f in files if "x.txt" not in f]
+
+
+def test_list_faults_round_trip(spark, tmp_path):
+    lines = make_lines(spark, {"read/a/x.txt": ["readcode\tterm", "A\tt", "B", "C\tt\tmore"], "read/b/y.txt": ["readcode", "A"]})
+    d = write_tables(spark, tmp_path / "tables", list_lines=lines)
+    exports.export_list_faults(spark, d, f"{tmp_path}/bad", f"{tmp_path}/faults.tsv")
+    with open(tmp_path / "bad/read/a/x.txt", newline="", encoding="utf-8") as f:
+        assert list(csv.reader(f, delimiter="\t")) == [
+            ["line_no", "reason", "line"], ["2", "field_count", "B"], ["3", "field_count", "C\tt\tmore"]]
+    assert not os.path.exists(tmp_path / "bad/read/b")
+    assert (tmp_path / "faults.tsv").read_text() == "list_path\tissue\tcount\nread/a/x.txt\tfield_count\t2\n"
+
+
 def test_stream_matches_batch_after_restart(spark, tmp_path):
     lines = make_lines(spark, {
         "read/p/l1.txt": ["readcode", "A", "B", "A"],

@@ -2,6 +2,7 @@
 
 from collections import deque
 
+import pytest
 from conftest import make_lines, rows, write_tables
 
 from codeloom.plans import catalog, hierarchy, sheets
@@ -71,6 +72,13 @@ def test_xml_sections(spark):
                                                                       ("r/vmp/f.xml", "9", "x & y")]
 
 
+def test_malformed_xml_fails(spark):
+    docs = spark.createDataFrame([("r/f.xml", "<L><I><C>1</C></I><I>"), ("r/g.xml", None)], "file_path string, content string")
+    assert rows(flatten_rows(docs.where("content is null"), "I", ["C"])) == []
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        flatten_rows(docs, "I", ["C"]).collect()
+
+
 def _bfs(edges, start):
     out, seen, q = {}, set(), deque([(start, 0)])
     while q:
