@@ -118,8 +118,8 @@ def _places(members: DataFrame, sets: int, shingles: int) -> DataFrame:
 
 def _sketch_links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links ``a, b`` that span the nodes of each cluster whose bit sketches allow the similarity."""
-    sketches = (docs.join(members.select("doc_id"), "doc_id", "left_semi")
-                .mapInArrow(lambda it: _sketch_rows(it, shingle, percent), "doc_id long, band int, set_id long, size long, sketch binary"))
+    # Sketching every text costs less than a join that may have to shuffle the texts.
+    sketches = docs.mapInArrow(lambda it: _sketch_rows(it, shingle, percent), "doc_id long, band int, set_id long, size long, sketch binary")
     return (sketches.join(_places(members, SKETCHED_SETS, SKETCHED_SHINGLES), ["doc_id", "band"])
             .select("place", F.expr(NODE).alias("node"), "size", "sketch").repartition(F.col("place")).sortWithinPartitions("place")
             .mapInArrow(lambda it: _compare_sketches(it, percent), "a long, b long"))
