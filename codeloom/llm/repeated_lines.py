@@ -1,12 +1,12 @@
 """Delete passages of whole lines that an earlier document, or an earlier place, already has.
 
-Every line starts a window: the fewest lines from there on with ``words``
-words. The smallest line hash in a window is its fingerprint. A repeated
-passage of at least so many words contains the window of its first line, so a
-shared passage always shares a fingerprint. Positions with equal fingerprints
-and windows are joined with their first occurrence. To the left a passage
-needs no extension, since each of its lines starts a window; to the right the
-lines that follow are compared.
+Every line starts a window, the fewest lines from there on with ``words``
+words, and ends one, the fewest lines up to there with so many. In a repeated
+passage of at least so many words, every line lies in the window it starts or
+in the one that ends with the passage. So the windows that occur earlier cover
+repeated passages to their last line, whichever earlier text has them, and no
+match needs to be extended. Windows are compared by a hash of their lines and
+their smallest line hash, which together make chance matches very unlikely.
 """
 
 from __future__ import annotations
@@ -30,15 +30,9 @@ def drop_repeated_lines(docs: DataFrame, words: int = 50) -> DataFrame:
     only become empty, and rows without doc_id are left as they are.
     """
     windows = materialize(_windows(docs.where("doc_id is not null").select("doc_id", "text"), words))
-    shared = windows.groupBy("print", "window").agg(F.count("*").alias("n")).where("n > 1").select("print", "window")
-    places = materialize(windows.join(materialize(shared), ["print", "window"]))
-    first = materialize(places.groupBy("print", "window").agg(F.min(F.struct("doc_id", "line", "next")).alias("first")))
-    equal = F.size(F.filter(F.zip_with("next", "first.next", lambda a, b: F.coalesce(a == b, F.lit(False))), lambda x: x))
-    differs = F.array_position(F.zip_with("next", "first.next", lambda a, b: F.coalesce(a == b, F.lit(False))), False)
-    more = F.when(differs > 0, differs - 1).otherwise(equal).cast("int")
-    later = places.join(first, ["print", "window"]).where(
-        F.struct("doc_id", "line") > F.struct("first.doc_id", "first.line"))
-    spans = later.select("doc_id", "start", F.when(more > 0, F.get("ends", more - 1)).otherwise(F.col("stop")).alias("stop"))
+    first = materialize(windows.groupBy("print", "window").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
+                        .where("n > 1").drop("n"))
+    spans = windows.join(first, ["print", "window"]).where(F.struct("doc_id", "line") > F.col("first"))
     spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("repeated_spans"))
 
     lines = F.split("text", "\n")
@@ -62,28 +56,28 @@ def _with(value: Column, use) -> Column:
 
 
 def _windows(docs: DataFrame, words: int) -> DataFrame:
-    """One row per window: fingerprint, hash of its lines, place, and the lines that follow."""
+    """One row per window: its smallest line hash, the hash of its lines, and its place."""
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
         F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE))).alias("hash"), i.alias("at"),
         F.regexp_count(line, F.lit(r"[^ \t-\r]+")).alias("words")))
     docs = docs.select("doc_id", F.filter(lines, lambda x: x["words"] > 0).alias("lines"))
 
-    def window_size(rows: Column, i: Column) -> Column:
-        """Lines from the i-th on until they have enough words; null if they never do."""
-        return F.aggregate(F.slice(rows, i, words), F.struct(F.lit(0).alias("n"), F.lit(0).alias("words")),
-                           lambda s, x: F.when(s["words"] >= words, s).otherwise(
-                               F.struct((s["n"] + 1).alias("n"), (s["words"] + x["words"]).alias("words"))),
-                           lambda s: F.when(s["words"] >= words, s["n"]))
-
-    sizes = F.transform(F.when(F.size("lines") > 0, F.sequence(F.lit(1), F.size("lines"))), lambda i: window_size(F.col("lines"), i))
-
-    def window(rows: Column, sizes: Column, size: Column, i: Column) -> Column:
-        inside = _with(F.slice(rows, i + 1, size), lambda x: F.struct(
-            F.array_min(x["hash"]).alias("print"), F.xxhash64(x["hash"]).alias("window"), F.element_at(x, -1)["at"].alias("stop")))
-        following = F.slice(rows, i + size + 1, F.coalesce(F.get(sizes, i + size) - 1, F.size(rows)))
-        return F.struct(inside.alias("inside"), i.alias("line"), F.get(rows, i)["at"].alias("start"),
-                        following["hash"].alias("next"), following["at"].alias("ends"))
-
-    rows = docs.select("doc_id", "lines", sizes.alias("sizes")).select("doc_id", F.explode(F.transform(
-        "sizes", lambda size, i: F.when(size.isNotNull(), window(F.col("lines"), F.col("sizes"), size, i)))).alias("w"))
-    return rows.where("w is not null").select("doc_id", "w.inside.*", "w.line", "w.start", "w.next", "w.ends")
+    def sizes(rows: Column) -> Column:
+        """For each line, the lines from there on until they have enough words; null if they never do."""
+        return F.transform(rows, lambda _, i: F.aggregate(
+            F.slice(rows, i + 1, words), F.struct(F.lit(0).alias("n"), F.lit(0).alias("words")),
+            lambda s, x: F.when(s["words"] >= words, s).otherwise(
+                F.struct((s["n"] + 1).alias("n"), (s["words"] + x["words"]).alias("words"))),
+            lambda s: F.when(s["words"] >= words, s["n"])))
+
+    def window(line: Column, size: Column) -> Column:
+        return _with(F.slice("lines", line + 1, size), lambda x: F.struct(
+            F.array_min(x["hash"]).alias("print"), F.xxhash64(x["hash"]).alias("window"), line.alias("line"),
+            F.get(x, F.lit(0))["at"].alias("start"), F.element_at(x, -1)["at"].alias("stop")))
+
+    docs = docs.select("doc_id", "lines", sizes(F.col("lines")).alias("onward"), _with(F.reverse("lines"), sizes).alias("back"))
+    started = F.transform("onward", lambda size, i: F.when(size.isNotNull(), window(i, size)))
+    # A window that its first line starts as well is there already.
+    ended = F.transform("back", lambda size, i: _with(F.size("lines") - i - size, lambda line: F.when(
+        F.get("onward", line) != size, window(line, size))))
+    return docs.select("doc_id", F.explode(F.concat(started, ended)).alias("w")).where("w is not null").select("doc_id", "w.*")

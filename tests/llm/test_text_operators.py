@@ -121,6 +121,29 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert got == {**dict(enumerate(texts)), 1: "new\nother", 5: "w\nz", 7: ""}
 
 
+def test_repeated_passages_go_to_their_last_line(spark):
+    """Made-up texts that share passages with different earlier texts."""
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{run('p', 60)}\n{run('edited', 30)}", *[f"{run('p', 60)}\n{run('tail', 30)}"] * 3]
+    draw = random.Random(4)
+    pool = [run(f"l{i}x", draw.choice([1, 5, 12, 30, 49, 50, 70])) for i in range(25)]
+    for _ in range(40):
+        at = [draw.randrange(25) for _ in range(4)]
+        texts.append("\n".join(x for i in at for x in pool[i:i + draw.randrange(1, 9)]))
+    places = [(d, i, line) for d, t in enumerate(texts) for i, line in enumerate(t.split("\n"))]
+    gone = set()
+    for n, (d, i, _) in enumerate(places):
+        for m in range(n):
+            size = 0
+            while n + size < len(places) and places[n + size][0] == d and places[m + size][0] == places[m][0] and places[n + size][2] == places[m + size][2]:
+                size += 1
+            if sum(len(places[n + k][2].split()) for k in range(size)) >= 50:
+                gone |= {(d, i + k) for k in range(size)}
+    want = {d: "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in enumerate(texts)}
+    assert want[1] == run("tail", 30) and want[2] == want[3] == ""
+    assert {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(table(spark, texts)).collect()} == want
+
+
 def test_quality_counts(spark):
     texts = [*ODD, "a b c d e f g h i a b c d e f g h j", "x y\nx y\n\n\nz #$", "la " * 50, "ok fine " * 3]
     docs = table(spark, texts).withColumns({"lang": F.lit(None).cast("string"), "source": F.lit("s")})
