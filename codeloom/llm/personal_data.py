@@ -40,9 +40,11 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, trust: float = 0.8, suppo
     docs = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
     strings = materialize(_matches(docs, {**KINDS, "": LIKELY}).where(_valid()))
     seeds, likely = strings.where("kind <> ''"), strings.where("kind = ''")
-    taken = seeds.select("doc_id", F.col("start").alias("from"), F.col("end").alias("to"))
-    unseen = likely.join(taken, (likely.doc_id == taken.doc_id) & (likely.start < taken["to"]) & (likely.end > taken["from"]), "left_anti")
-    unseen = unseen.where((F.regexp_count("string", F.lit("[0-9]")) >= LEAST_DIGITS) | F.contains("string", F.lit("@")))
+    taken = seeds.select(F.col("doc_id").alias("in"), F.col("start").alias("from"), F.col("end").alias("to"))
+    overlap = (F.col("doc_id") == F.col("in")) & (F.col("start") < F.col("to")) & (F.col("end") > F.col("from"))
+    mixed = likely.join(taken, overlap).groupBy(*likely.columns).agg(F.collect_list(F.struct("from", "to")).alias("seeds"))
+    unseen = likely.join(taken, overlap, "left_anti").unionByName(_beside_seeds(mixed))
+    unseen = materialize(unseen.where((F.regexp_count("string", F.lit("[0-9]")) >= LEAST_DIGITS) | F.contains("string", F.lit("@"))))
     patterns = _pattern_scores(seeds, unseen, rounds).where((F.col("score") >= trust) & (F.col("seeds") >= support))
     named = unseen.withColumn("pattern", F.explode(_patterns())).join(patterns.select("pattern", F.col("kind").alias("named"), "score"), "pattern")
     more = (named.groupBy("doc_id", "start", "end").agg(F.max(F.struct("score", "named")).alias("best"))
@@ -84,6 +86,24 @@ def _matches(docs: DataFrame, expressions: dict[str, str]) -> DataFrame:
     return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("string")).drop("number", "gap")
 
 
+def _beside_seeds(mixed: DataFrame) -> DataFrame:
+    """Identifier-like strings that are left of longer ones without the ``seeds`` in them."""
+    def blank(text: Column, seed: Column) -> Column:
+        first = F.greatest(seed["from"] - F.col("start"), F.lit(0)).cast("int")
+        size = F.least(seed["to"] - F.col("start"), F.length("string")).cast("int") - first
+        return F.overlay(text, F.repeat(F.lit("\n"), size), first + 1, size)
+
+    rest = mixed.select(F.struct("doc_id", "start", "string", "before", "after").alias("doc_id"),
+                        F.aggregate("seeds", F.col("string"), blank).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    whole, string = F.col("doc_id"), F.rtrim(F.col("string"), F.lit(" ("))  # a bracket may open before a seed
+    start, end = F.col("start").cast("int"), (F.col("start") + F.length(string)).cast("int")
+    before = F.concat(whole["before"], F.substring(whole["string"], 1, start))
+    after = F.concat(F.substr(whole["string"], end + 1), F.coalesce(whole["after"], F.lit("")))
+    return _matches(rest, {"": LIKELY}).select(
+        whole["doc_id"].alias("doc_id"), "kind", string.alias("string"), F.substring(before, -CONTEXT, CONTEXT).alias("before"),
+        F.substring(after, 1, CONTEXT).alias("after"), (whole["start"] + end).alias("end"), (whole["start"] + start).alias("start"))
+
+
 def _valid() -> Column:
     """Whether a match passes the check of its kind."""
     digits = F.regexp_replace("string", "[^0-9]", "")

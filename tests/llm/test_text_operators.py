@@ -172,6 +172,16 @@ def test_identifiers_and_those_found_by_their_context(spark):
     assert [r.seed for r in got if r.doc_id == len(texts) - 1] == [False]
 
 
+def test_identifiers_beside_others(spark):
+    # All addresses and numbers are made up for the test.
+    texts = [f"please call tel: +1 (415) 555-{1000 + i} now" for i in range(20)]
+    texts += ["👍 call tel: (415) 555-2671 10.0.0.7", "call tel: (415) 555-2672 (10.0.0.7) 10.0.0.8 12", "at 10.0.0.7 tel: 555-2673 a@b.c"]
+    got = personal_data.find_identifiers(table(spark, texts)).where("doc_id >= 20").collect()
+    assert sorted((r.doc_id, r.seed, texts[r.doc_id][r.start:r.end]) for r in got) == [
+        (20, False, "(415) 555-2671"), (20, True, "10.0.0.7"), (21, False, "(415) 555-2672"), (21, True, "10.0.0.7"), (21, True, "10.0.0.8"),
+        (22, False, "555-2673"), (22, True, "10.0.0.7"), (22, True, "a@b.c")]
+
+
 def test_url_rules_and_list(spark):
     urls = ["http://a.NET/x", "https://b.example.net/en/1?q", "http://net", "nothing", None, "http://xnet.com/en/", "http://Bad.com/p/?utm_a=1#f",
             "http://bad.com/p?id=1", "http://www.bad.com/p"]
