@@ -6,7 +6,7 @@ import pytest
 from conftest import make_lines, rows, write_tables
 
 from codeloom.plans import catalog, hierarchy, sheets
-from codeloom.sources.xml_release import flatten_rows
+from codeloom.sources.xml_release import flatten_rows, malformed_documents
 
 SHEET = "sheet_id string, row_no bigint, c0 string, c1 string, c2 string, c3 string, c4 string"
 AURUM_MED = "MedCodeId string, Term string, OriginalReadCode string, CleansedReadCode string, " \
@@ -67,16 +67,23 @@ def test_catalog_numbering(spark, tmp_path):
 def test_xml_sections(spark):
     doc = "<L><A><I><C>001</C></I></A><B><I><C>9</C><D>x &amp; y</D></I><I><C> 7 </C><D/></I></B></L>"
     docs = spark.createDataFrame([("r/vmp/f.xml", doc)], "file_path string, content string")
-    assert rows(flatten_rows(docs, "I", ["C", "D"], section="A")) == [("r/vmp/f.xml", "001", "")]
-    assert rows(flatten_rows(docs, "I", ["C", "D"], section="B")) == [("r/vmp/f.xml", " 7 ", ""),
+    assert rows(flatten_rows(docs, ["C", "D"], section="A")) == [("r/vmp/f.xml", "001", "")]
+    assert rows(flatten_rows(docs, ["C", "D"], section="B")) == [("r/vmp/f.xml", " 7 ", ""),
                                                                       ("r/vmp/f.xml", "9", "x & y")]
 
 
-def test_malformed_xml_fails(spark):
-    docs = spark.createDataFrame([("r/f.xml", "<L><I><C>1</C></I><I>"), ("r/g.xml", None)], "file_path string, content string")
-    assert rows(flatten_rows(docs.where("content is null"), "I", ["C"])) == []
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        flatten_rows(docs, "I", ["C"]).collect()
+def test_rows_of_any_tag(spark):
+    docs = spark.createDataFrame([("r/f.xml", "<?xml version='1.0' encoding='UTF-8'?><L xmlns='u'><I><C>1<!-- c -->2</C></I><J><C>\n3</C><C>4</C></J><K/></L>")],
+                                 "file_path string, content string")
+    assert rows(flatten_rows(docs, ["C"]), "C") == [("",), ("\n3",), ("12",)]
+
+
+def test_malformed_documents_are_reported(spark):
+    docs = spark.createDataFrame([("r/f.xml", "<L><I><C>1</C></I><I>"), ("r/g.xml", None), ("r/h.xml", "<L><I><C>2</C></I></L>")], "file_path string, content string")
+    with pytest.raises(Exception, match="malformed document r/f.xml"):
+        flatten_rows(docs, ["C"]).collect()
+    assert rows(flatten_rows(docs, ["C"], skip_malformed=True)) == [("r/h.xml", "2")]
+    assert [(r.file_path, "no element found" in r.fault) for r in malformed_documents(docs).collect()] == [("r/f.xml", True)]
 
 
 def _bfs(edges, start):
