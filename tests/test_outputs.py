@@ -92,14 +92,16 @@ def test_stream_matches_batch_after_restart(spark, tmp_path):
     assert rows(stream.results(spark, root)) == rows(read_translation.read_to_aurum(spark, d))
 
 
-def test_colliding_outputs_are_refused(spark, tmp_path):
-    import pytest
-    lines = make_lines(spark, {"read/a/codes.txt": ["readcode", "A"], "read/b/codes.txt": ["readcode", "A"]})
+def test_equal_names_take_their_folders(spark, tmp_path):
     gold = spark.createDataFrame([("1", "A", 0, 0, 0, 0, "t", "b")],
                                  "medcode string, readcode string, clinicalevents bigint, immunisationevents bigint, "
                                  "referralevents bigint, testevents bigint, readterm string, databasebuild string")
-    flat = make_lines(spark, {"read_concepts/a/codes.csv": ["concept_code", "A"],
-                              "read_concepts/b/codes.csv": ["concept_code", "A"]})
-    d = write_tables(spark, tmp_path / "tables", list_lines=lines.unionByName(flat), gold_medcode=gold)
-    with pytest.raises(ValueError, match="codes.txt"):
-        exports.export_enriched_readcodes(spark, d, str(tmp_path / "flat"))
+    lists = {f"read_concepts/{name}.csv": ["concept_code", "A"] for name in ("a/codes", "b/codes", "b/other")}
+    d = write_tables(spark, tmp_path / "tables", list_lines=make_lines(spark, lists), gold_medcode=gold)
+    exports.export_enriched_readcodes(spark, d, str(tmp_path / "flat"))
+    assert sorted(f for f in os.listdir(tmp_path / "flat") if f.endswith(".txt")) == ["a_codes.txt", "b_codes.txt", "other.txt"]
+
+    lists["read_concepts/c/a_codes.csv"] = ["concept_code", "A"]
+    d = write_tables(spark, tmp_path / "more", list_lines=make_lines(spark, lists), gold_medcode=gold)
+    with pytest.raises(ValueError, match="a_codes.txt"):
+        exports.export_enriched_readcodes(spark, d, str(tmp_path / "refused"))
