@@ -13,12 +13,14 @@ can chain these into large ones, so sets are first compared by short bit
 sketches, whose Hamming distance is at most the number of differing shingles.
 In the small clusters that remain, sets are compared exactly. Both comparisons
 go block by block and write only links that join two groups, so copies never
-multiply into pairs.
+multiply into pairs. Each set goes to one block first, together with a few
+others of its cluster; only sets that this leaves outside the cluster's largest
+group are then compared with all blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ from codeloom.sources.tables import read_table
 
 BLOCK_SETS = 256        # sets that one block comparison takes from a large cluster, while it has up to MOST_BLOCKS blocks
 MOST_BLOCKS = 16
+PIVOTS = 8              # sets of a large cluster, on average, that go to all of its blocks at first
 BLOCK_SHINGLES = 2_000_000  # shingles in a block at most, but for a single longer text
 SKETCHED_SETS = 1024    # the same two limits where only bit sketches are compared
 SKETCHED_SHINGLES = 8_000_000
@@ -60,8 +63,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     shared = (filed.repartition(F.col("word")).sortWithinPartitions("word", "node")
               .mapInArrow(_stars, "a long, b long"))
     clusters = connected_components(shared)
-    clusters = connected_components(_sketch_links(docs, _members(sizes, clusters, percent), shingle, percent))
-    links = connected_components(_exact_links(docs, _members(sizes, clusters, percent), shingle, percent))
+    clusters = _compared(_members(sizes, clusters, percent), F.expr(NODE), SKETCHED_SETS, SKETCHED_SHINGLES,
+                         lambda places: _sketch_links(docs, places, shingle, percent))
+    links = _compared(_members(sizes, clusters, percent), F.col("set_id"), BLOCK_SETS, BLOCK_SHINGLES,
+                      lambda places: _exact_links(docs, places, shingle, percent))
 
     labelled = sizes.join(links, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
@@ -95,41 +100,64 @@ def _members(sizes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
                 .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
                 .withColumn("band", _band("n_shingles", percent))
                 .withColumn("band", F.explode(F.array("band", F.col("band") + 1))).withColumn("node", F.expr(NODE)))
-    return stored(members.join(one_text, "node").select("doc_id", "root", "band", "n_shingles"))
+    return stored(members.join(one_text, "node").select("doc_id", "set_id", "root", "band", "n_shingles"))
 
 
-def _places(members: DataFrame, sets: int, shingles: int) -> DataFrame:
-    """``doc_id, band, place``: the comparisons that each set takes part in.
+def _compared(members: DataFrame, node: Column, sets: int, shingles: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Connected components of the links that ``compare`` finds inside the clusters of ``members``.
 
-    Large clusters are cut into blocks of about ``sets`` sets, or of more if
-    that gives over MOST_BLOCKS blocks, but of ``shingles`` shingles at most.
+    ``compare`` gets ``doc_id, band, place`` and links the nodes of each place.
+    Clusters are cut into blocks of about ``sets`` sets, or of more if that
+    gives over MOST_BLOCKS blocks, but of ``shingles`` shingles at most.
     """
-    volume = members.groupBy("root", "band").agg(
-        F.count("*").alias("sets"), F.sum(F.greatest("n_shingles", F.lit(LEAST_VOLUME))).alias("shingles"))
-    blocks = volume.where("sets > 1").select("root", "band", F.greatest(
-        F.ceil(F.col("shingles") / shingles), F.least(F.lit(MOST_BLOCKS), F.ceil(F.col("sets") / sets))).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    # Each pair of blocks is one comparison; a set joins the comparisons of its block.
-    return stored(members.join(blocks, ["root", "band"])
-                  .withColumn("own", own)
-                  .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-                  .select("doc_id", "band", F.xxhash64("root", "band", F.least("own", "other"), F.greatest("own", "other")).alias("place")))
-
-
-def _sketch_links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that span the nodes of each cluster whose bit sketches allow the similarity."""
-    # Sketching every text costs less than a join that may have to shuffle the texts.
-    sketches = docs.mapInArrow(lambda it: _sketch_rows(it, shingle, percent), "doc_id long, band int, set_id long, size long, sketch binary")
-    return (sketches.join(_places(members, SKETCHED_SETS, SKETCHED_SHINGLES), ["doc_id", "band"])
+    cluster, name = ["root", "band"], F.xxhash64("root", "band", "own", "other").alias("place")
+
+    def blocks(n: str, volume: str) -> Column:
+        return F.greatest(F.ceil(F.col(volume) / shingles), F.least(F.lit(MOST_BLOCKS), F.ceil(F.col(n) / sets))).cast("int")
+
+    def part(count: str, seed: int) -> Column:
+        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(count)).cast("int")
+
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    volume = F.greatest("n_shingles", F.lit(LEAST_VOLUME))
+    sizes = members.groupBy(cluster).agg(F.count("*").alias("sets"), F.sum(volume).alias("volume")).where("sets > 1")
+    sizes = stored(sizes.select(*cluster, "sets", blocks("sets", "volume").alias("blocks")))
+    # Each set goes to its own block, and a few to all of them, which joins the groups of different blocks.
+    pivot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("sets")) < PIVOTS
+    places = members.join(sizes, cluster).withColumn("other", F.lit(-1)).withColumn(
+        "own", F.explode(F.when(pivot, every("blocks")).otherwise(F.array(part("blocks", 0)))))
+    groups = connected_components(compare(stored(places.select("doc_id", "band", name))))
+
+    wide = members.join(sizes.where("blocks > 1"), cluster).withColumn("node", node)
+    grouped = stored(wide.join(groups.withColumnRenamed("root", "group"), "node", "left").withColumn("group", F.coalesce("group", "node")))
+    by_group = grouped.groupBy(*cluster, "group").agg(F.count("*").alias("n"), F.sum(volume).alias("volume"))
+    left = by_group.groupBy(cluster).agg(F.max_by("group", F.struct("n", "group")).alias("main"), (F.sum("n") - F.max("n")).alias("open"),
+                                         F.sum("volume").alias("volume")).where("open > 0")
+    left = stored(left.select(*cluster, "main", blocks("open", "volume").alias("parts")))
+    if left.isEmpty():
+        return groups
+    # Sets outside the largest group meet every set of the cluster: one side in its blocks, the other in parts.
+    rest = grouped.join(left, cluster)
+    all_sets = rest.withColumn("own", part("blocks", 0)).withColumn("other", F.explode(every("parts")))
+    open_sets = rest.where("group <> main").withColumn("other", part("parts", 2)).withColumn("own", F.explode(every("blocks")))
+    places = all_sets.select("doc_id", "band", name).unionByName(open_sets.select("doc_id", "band", name)).distinct()
+    return connected_components(groups.toDF("a", "b").unionByName(compare(stored(places))))
+
+
+def _sketch_links(docs: DataFrame, places: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that span the nodes of each place whose bit sketches allow the similarity."""
+    sketches = (docs.join(places.select("doc_id"), "doc_id", "left_semi")
+                .mapInArrow(lambda it: _sketch_rows(it, shingle, percent), "doc_id long, band int, set_id long, size long, sketch binary"))
+    return (sketches.join(places, ["doc_id", "band"])
             .select("place", F.expr(NODE).alias("node"), "size", "sketch").repartition(F.col("place")).sortWithinPartitions("place")
             .mapInArrow(lambda it: _compare_sketches(it, percent), "a long, b long"))
 
 
-def _exact_links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that span the groups of similar sets of each cluster."""
-    sets = (docs.join(members.select("doc_id"), "doc_id", "left_semi")
+def _exact_links(docs: DataFrame, places: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that span the groups of similar sets of each place."""
+    sets = (docs.join(places.select("doc_id"), "doc_id", "left_semi")
             .mapInArrow(lambda it: _sets(it, shingle), "doc_id long, set_id long, shingles binary"))
-    return (sets.join(_places(members, BLOCK_SETS, BLOCK_SHINGLES), "doc_id")
+    return (sets.join(places.select("doc_id", "place"), "doc_id")
             .repartition(F.col("place")).sortWithinPartitions("place").select("place", "set_id", "shingles")
             .mapInArrow(lambda it: _compare(it, percent), "a long, b long"))
 

@@ -67,10 +67,12 @@ def test_near_duplicate_groups_lose_no_link(spark, shingle, percent):
     assert {r.doc_id for r in kept.collect()} == set(group) and "band" in kept.columns
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("task_edges", [10**6, 40])
+def test_components_of_a_long_chain(spark, task_edges):
     edges = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
-    got = connected_components(edges.union(edges)).collect()
-    assert {r.node: r.root for r in got} == {i: 0 for i in range(1, 300)}
+    more = spark.createDataFrame([(1000, 1003), (1003, 1001), (1001, 1002), (7, 7), (None, 1), (2000, 2000)], "a long, b long")
+    got = connected_components(edges.union(edges).union(more).repartition(7), task_edges).collect()
+    assert len(got) == 302 and {r.node: r.root for r in got} == {**{i: 0 for i in range(1, 300)}, **{i: 1000 for i in (1001, 1002, 1003)}}
     assert connected_components(edges.limit(0)).count() == 0
 
 
