@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.llm.stored import stored
-from codeloom.llm.words import byte_slices
+from codeloom.llm.words import byte_slices, text_buffers
+from codeloom.session import materialize
 from codeloom.sources.tables import read_table
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 SYMBOLS = 64             # byte classes: padding, the most frequent bytes, and one for all others
-SAMPLE_PER_LANGUAGE = 1500
-SAMPLE_CHARS = 1024      # taken from a random place of each sampled text
+SAMPLE_PER_LANGUAGE = 1500  # labelled texts that training takes; longer ones add more windows
+SAMPLE_WINDOWS = 20_000     # windows of these texts that training takes, from any place in them
 UNKNOWN = "und"
 
 
@@ -109,36 +110,41 @@ def cut_windows(symbols: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> t
 def train_network(docs: DataFrame) -> ByteNetwork | None:
     """Train on a sample of ``docs(doc_id, text, lang)``; None if no text has a language.
 
-    About ``SAMPLE_PER_LANGUAGE`` texts of each language are taken by the
-    hash of their id, and ``SAMPLE_CHARS`` characters of each.
+    About ``SAMPLE_PER_LANGUAGE`` texts of each language are taken by the hash
+    of their id. They are cut into windows over their whole length, of which
+    about ``SAMPLE_WINDOWS`` are taken by their hash.
     """
     docs = docs.where("text is not null and text <> '' and lang is not null")
     counts = {r[0]: r[1] for r in docs.groupBy("lang").count().collect()}  # one row per language
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))])
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
-    start = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)).cast("int") + 1
-    sample = docs.where(draw <= share[F.col("lang")]).select("doc_id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
-    sample = sample.toArrow().sort_by("doc_id").combine_chunks()
-    languages = sorted(counts)
-    parts = list(byte_slices(sample["text"]))
-    seen = sum(np.bincount(data, minlength=256) for _, data, _ in parts)
+    draw = lambda *seed: F.pmod(F.xxhash64(*seed), F.lit(1 << 30)) / float(1 << 30)
+    sample = docs.where(draw("doc_id", F.lit(1)) <= share[F.col("lang")]).select("lang", "text").mapInArrow(_raw_windows, "lang string, window binary")
+    sample = materialize(sample)
+    kept = min(1.0, SAMPLE_WINDOWS / max(1, sample.count()))
+    sample = sample.where(draw("window", F.lit(2)) <= kept).toArrow().sort_by([("window", "ascending"), ("lang", "ascending")]).combine_chunks()
+    languages = sorted(set(sample["lang"].to_pylist()))
+    data, offsets = text_buffers(sample["window"])
     symbols = np.full(256, SYMBOLS - 1, np.uint8)
-    symbols[np.argsort(-seen, kind="stable")[:SYMBOLS - 2]] = np.arange(1, SYMBOLS - 1)
-    lang = np.array([languages.index(x) for x in sample["lang"].to_pylist()])
-    windows, labels = [], []
-    for first, data, offsets in parts:
-        found, text, _ = cut_windows(symbols, data, offsets)
-        windows.append(found)
-        labels.append(lang[first + text])
-    labels = np.concatenate(labels)
-    kept = sorted(set(labels.tolist()))
-    network = ByteNetwork(symbols, [languages[k] for k in kept])
-    network.train(np.concatenate(windows), np.searchsorted(kept, labels))
+    symbols[np.argsort(-np.bincount(data, minlength=256), kind="stable")[:SYMBOLS - 2]] = np.arange(1, SYMBOLS - 1)
+    windows, text, _ = cut_windows(symbols, data[offsets[0]:offsets[-1]], offsets - offsets[0])
+    labels = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()])
+    network = ByteNetwork(symbols, languages)
+    network.train(windows, labels[text])
     return network
 
 
+def _raw_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each window of each text, with its language."""
+    for batch in batches:
+        for first, data, offsets in byte_slices(batch.column("text")):
+            whole, at = data.tobytes(), offsets.tolist()
+            starts = [(i, x, min(x + WINDOW, at[i + 1])) for i in range(len(at) - 1) for x in range(at[i], at[i + 1], WINDOW)]
+            langs = batch.column("lang").take(pa.array([first + i for i, _, _ in starts], pa.int64()))
+            yield pa.record_batch([langs, pa.array([whole[x:y] for _, x, y in starts], pa.binary())], names=["lang", "window"])
+
+
 def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """Predict the language of ``docs(doc_id, text)`` from all bytes of each text.
 
