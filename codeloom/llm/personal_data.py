@@ -1,7 +1,7 @@
-"""Find personal identifiers by patterns, and further ones by the words around them.
+"""Find personal identifiers and secrets by patterns, and further ones by the words around them.
 
 E-mail addresses, IP addresses, card and phone numbers that pass their checks
-are the seeds. The words next to seeds become lexical patterns. Patterns and
+and quoted secrets are the seeds. The words next to seeds become lexical patterns. Patterns and
 the shapes of all identifier-like strings form a graph on which scores are
 passed back and forth: a pattern is trusted as far as its strings are, and a
 string as far as its patterns are. Trusted patterns then add strings that no
@@ -23,9 +23,12 @@ KINDS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Keys and tokens: a long value in quotes that something is set to.
+SECRET = {"secret": r"""(?<=[=:]\x20?["'])[A-Za-z0-9+/_=-]{16,}+(?=["'])"""}
 # Strings with a digit or @, together with groups of digits that follow them.
 LIKELY = r"(?<![^\x20\t-\r])[^\x20\t-\r0-9@]*+[0-9@][^\x20\t-\r]*+(?:\x20[(0-9][^\x20\t-\r]*+)*+"
-CONTEXT = 60      # characters before and after a string in which its context words are sought
+CONTEXT = 8       # parts between spaces before and after a string in which its context words are sought
+CELL = 128        # code points that share a key when overlaps are sought
 LEAST_DIGITS = 4  # digits that a further identifier has, unless it has an @
 
 
@@ -35,15 +38,19 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, trust: float = 0.8, suppo
     Returns doc_id, kind, start, end (code points, end exclusive) and seed:
     whether a fixed expression found it. Further spans come from patterns
     with a score of ``trust`` that at least ``support`` seeds share; they never
-    overlap seeds. Null texts have no spans; ids must be unique.
+    overlap seeds. Kinds are those of KINDS and ``secret``: a quoted value of 16
+    or more letters, digits and signs, with a digit and a letter among them.
+    Null texts have no spans; ids must be unique, since spans of rows with
+    equal ids cannot be told apart.
     """
     docs = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
-    strings = materialize(_matches(docs, {**KINDS, "": LIKELY}).where(_valid()))
+    strings = materialize(_matches(docs, {**KINDS, **SECRET, "": LIKELY}).where(_valid()))
     seeds, likely = strings.where("kind <> ''"), strings.where("kind = ''")
-    taken = seeds.select(F.col("doc_id").alias("in"), F.col("start").alias("from"), F.col("end").alias("to"))
-    overlap = (F.col("doc_id") == F.col("in")) & (F.col("start") < F.col("to")) & (F.col("end") > F.col("from"))
-    mixed = likely.join(taken, overlap).groupBy(*likely.columns).agg(F.collect_list(F.struct("from", "to")).alias("seeds"))
-    unseen = likely.join(taken, overlap, "left_anti").unionByName(_beside_seeds(mixed))
+    taken = seeds.select(F.col("doc_id").alias("in"), F.col("start").alias("from"), F.col("end").alias("to"), _cells("start", "end").alias("at"))
+    overlap = (F.col("doc_id") == F.col("in")) & (F.col("cell") == F.col("at")) & (F.col("start") < F.col("to")) & (F.col("end") > F.col("from"))
+    mixed = likely.withColumn("cell", _cells("start", "end")).join(taken, overlap).groupBy(*likely.columns).agg(
+        F.sort_array(F.collect_set(F.struct("from", "to"))).alias("seeds"))
+    unseen = likely.join(mixed.select("doc_id", "start"), ["doc_id", "start"], "left_anti").unionByName(_beside_seeds(mixed))
     unseen = materialize(unseen.where((F.regexp_count("string", F.lit("[0-9]")) >= LEAST_DIGITS) | F.contains("string", F.lit("@"))))
     patterns = _pattern_scores(seeds, unseen, rounds).where((F.col("score") >= trust) & (F.col("seeds") >= support))
     named = unseen.withColumn("pattern", F.explode(_patterns())).join(patterns.select("pattern", F.col("kind").alias("named"), "score"), "pattern")
@@ -53,14 +60,14 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, trust: float = 0.8, suppo
 
 
 def document_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: seeds of each kind, a digest of their spans, and all spans as text."""
+    """Per document: e-mail, IP, card and phone seeds, a digest of their spans, and all spans as text."""
     docs = read_table(spark, tables_dir, "documents")
-    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    order = F.array_position(F.array(*map(F.lit, [*KINDS, *SECRET])), F.col("kind"))
     spans = find_identifiers(docs).groupBy("doc_id").agg(
         *[F.count_if((F.col("kind") == k) & F.col("seed")).alias(f"n_{k}") for k in KINDS],
         F.sort_array(F.collect_list(F.struct(order.alias("order"), "start", "end", "kind", "seed"))).alias("spans"))
     written = lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))
-    base = F.array_join(F.transform(F.filter("spans", lambda x: x["seed"]), written), ",")
+    base = F.array_join(F.transform(F.filter("spans", lambda x: x["seed"] & x["kind"].isin(*KINDS)), written), ",")
     zero, none = F.lit(0).cast("long"), F.lit("")
     return docs.select("doc_id").join(spans, "doc_id", "left").select(
         "doc_id", *[F.coalesce(f"n_{k}", zero).alias(f"n_{k}") for k in KINDS],
@@ -68,6 +75,16 @@ def document_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.array_join(F.transform("spans", written), ","), none).alias("spans"))
 
 
+def _cells(start: str, end: str) -> Column:
+    """One row for each stretch of CELL code points that a span touches."""
+    return F.explode(F.sequence(F.floor(F.col(start) / CELL), F.floor((F.col(end) - 1) / CELL)))
+
+
+def _parts(text: Column, count: int) -> Column:
+    """The first parts of a text between white space, or the last ones if ``count`` is negative."""
+    return F.substring_index(F.translate(text, "\t\n\x0b\f\r", " " * 5), " ", count)
+
+
 def _matches(docs: DataFrame, expressions: dict[str, str]) -> DataFrame:
     """All matches with their place and the text around them.
 
@@ -76,8 +93,8 @@ def _matches(docs: DataFrame, expressions: dict[str, str]) -> DataFrame:
     """
     found = [F.struct(F.lit(kind).alias("kind"), F.regexp_extract_all("text", F.lit(e), 0).alias("strings"),
                       F.transform(F.split("text", e), lambda piece: F.struct(
-                          F.length(piece).alias("length"), F.substring(piece, -CONTEXT, CONTEXT).alias("before"),
-                          F.substring(piece, 1, CONTEXT).alias("after"))).alias("pieces")) for kind, e in expressions.items()]
+                          F.length(piece).alias("length"), _parts(piece, -CONTEXT).alias("before"),
+                          _parts(piece, CONTEXT).alias("after"))).alias("pieces")) for kind, e in expressions.items()]
     rows = docs.select("doc_id", F.inline(F.array(*found))).where(F.size("strings") > 0)
     rows = rows.select("doc_id", "kind", F.inline(F.transform("strings", lambda s, i: F.struct(
         i.alias("number"), s.alias("string"), F.get("pieces", i)["length"].alias("gap"),
@@ -100,8 +117,8 @@ def _beside_seeds(mixed: DataFrame) -> DataFrame:
     before = F.concat(whole["before"], F.substring(whole["string"], 1, start))
     after = F.concat(F.substr(whole["string"], end + 1), F.coalesce(whole["after"], F.lit("")))
     return _matches(rest, {"": LIKELY}).select(
-        whole["doc_id"].alias("doc_id"), "kind", string.alias("string"), F.substring(before, -CONTEXT, CONTEXT).alias("before"),
-        F.substring(after, 1, CONTEXT).alias("after"), (whole["start"] + end).alias("end"), (whole["start"] + start).alias("start"))
+        whole["doc_id"].alias("doc_id"), "kind", string.alias("string"), _parts(before, -CONTEXT).alias("before"),
+        _parts(after, CONTEXT).alias("after"), (whole["start"] + end).alias("end"), (whole["start"] + start).alias("start"))
 
 
 def _valid() -> Column:
@@ -114,7 +131,7 @@ def _valid() -> Column:
         F.when(number(d) > 4, 2 * number(d) - 9).otherwise(2 * number(d))))
     luhn = F.aggregate(doubled, F.lit(0), lambda total, d: total + F.coalesce(d, F.lit(0))) % 10 == 0
     return (F.when(kind == "ip", in_range).when(kind == "card", F.when(count.between(13, 19), luhn).otherwise(False))
-            .when(kind == "phone", count.between(9, 15)).otherwise(True))
+            .when(kind == "phone", count.between(9, 15)).when(kind == "secret", (count > 0) & F.col("string").rlike("[A-Za-z]")).otherwise(True))
 
 
 def _patterns() -> Column:

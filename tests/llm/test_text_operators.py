@@ -184,6 +184,17 @@ def test_identifiers_beside_others(spark):
         (22, False, "555-2673"), (22, True, "10.0.0.7"), (22, True, "a@b.c")]
 
 
+def test_secrets_and_texts_full_of_addresses(spark):
+    # All keys, tokens and addresses are made up for the test.
+    key = "0123456789abcdef0123456789abcdef"
+    texts = [f'x token = "{key}" y', f"KEY:'{key}/+=' a@b.c", f'token = "{key}', 'name = "onlylettersandnodigits"', 'id = "short1"',
+             " ".join(f"u{i}@example.com" for i in range(100_000))]
+    got = personal_data.find_identifiers(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.kind, texts[r.doc_id][r.start:r.end]) for r in got if r.doc_id < 5) == [
+        (0, "secret", key), (1, "email", "a@b.c"), (1, "secret", key + "/+=")]
+    assert sum(r.doc_id == 5 and r.kind == "email" for r in got) == 100_000
+
+
 def test_url_rules_and_list(spark):
     urls = ["http://a.NET/x", "https://b.example.net/en/1?q", "http://net", "nothing", None, "http://xnet.com/en/", "http://Bad.com/p/?utm_a=1#f",
             "http://bad.com/p?id=1", "http://www.bad.com/p"]
