@@ -28,7 +28,7 @@ def fold(text):
 
 def table(spark, texts, extra=True):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    return df.withColumns({"size": F.lit("clash"), "band": F.lit(None).cast("int"), "spans": F.lit(0)}) if extra else df
+    return df.withColumns({"size": F.lit("clash"), "band": F.lit(None).cast("int"), "spans": F.lit(0), "repeated_spans": F.lit(0)}) if extra else df
 
 
 def variants():
