@@ -45,7 +45,7 @@ def drop_repeated_lines(docs: DataFrame, words: int = 50) -> DataFrame:
     name = "spans"
     while name in docs.columns:
         name += "_"
-    spans = stored(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias(name)))
+    spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias(name))
 
     lines = F.split("text", "\n")
     gone = F.array_distinct(F.flatten(F.transform(name, lambda s: F.sequence(s["start"], s["stop"]))))
