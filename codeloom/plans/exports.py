@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.layouts import AURUM_MEDCODE, AURUM_PRODCODE, GOLD_MEDCODE
-from codeloom.plans import aurum_lists, concept_lists, icd, list_audit, products, read_translation, sheets
+from codeloom.plans import aurum_lists, concept_lists, icd, list_audit, products, read_translation, sheets, term_search
 from codeloom.session import checkpoint_root
 from codeloom.sources.tables import read_table
 from codeloom.sources.writers import derive_path, write_lists, write_table
@@ -87,6 +87,13 @@ def export_category_lists(spark: SparkSession, tables_dir: str, out_root: str, r
     write_table(sheets.category_report(spark, tables_dir), report_path, order=["run_id"])
 
 
+def export_term_lists(spark: SparkSession, tables_dir: str, out_root: str) -> None:
+    """One draft list per dictionary and category, named for the words of the category."""
+    lists = term_search.lists_from_terms(spark, tables_dir).withColumn(
+        "_target", F.concat("dictionary", F.lit("/"), F.replace("category", F.lit(" "), F.lit("_")), F.lit(".txt")))
+    write_lists(lists, out_root, ["code", "term", "phrases", "known"], target="_target", order=["code"])
+
+
 def export_outline_lists(spark: SparkSession, tables_dir: str, out_root: str, report_path: str) -> None:
     """One file per outline leaf below its two folders, and the report per leaf."""
     lists = sheets.lists_from_outline(spark, tables_dir).withColumn("_target", F.concat_ws("/", "folder", "file"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +70,15 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df):
+    """As :func:`materialize`, but as Parquet files, whose size Spark knows before it plans a join.
+
+    A small result is then broadcast to a large table that is read next,
+    which need not be shuffled; a large one is joined by a shuffle. The files
+    stay in the checkpoint folder.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
