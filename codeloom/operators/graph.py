@@ -1,11 +1,10 @@
-"""Reachability over concept hierarchies, one breadth-first level per round.
-
-Each round joins the newest frontier to the edges and keeps only pairs not
-seen before, so a pair is first found at its shortest distance and cycles
-end the walk instead of looping. Rounds are bounded by the depth of the
-hierarchy, not by the data; each round's result is checkpointed to the
-session's checkpoint folder, which keeps the plan short and lets a lost
-executor's work be recomputed from the last round only.
+"""Reachability over concept hierarchies by path doubling.
+
+Each round knows all pairs up to some distance and doubles that distance, so
+rounds grow with the logarithm of the hierarchy's depth. Pairs are kept at
+their shortest distance and never found again, so cycles end the search
+instead of looping. Each round is checkpointed to the session's checkpoint
+folder, which keeps the plan short and limits what a lost executor costs.
 """
 
 from __future__ import annotations
@@ -15,35 +14,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeloom.session import checkpoint_root
+from codeloom.session import materialize
 
 
-def walk(start: DataFrame, edges: DataFrame) -> DataFrame:
-    """Nodes reachable in one or more steps, with the fewest steps.
+def closure(edges: DataFrame) -> DataFrame:
+    """All pairs of nodes joined by a path along ``edges(src, dst)``.
 
-    ``start``: (key, node); ``edges``: (src, dst). Returns (key, node,
-    depth), one row per reachable (key, node). A node on a cycle through the
-    start node is reached from itself. Each round's new pairs are
-    checkpointed once; the pairs seen so far are the union of those rounds,
-    so nothing is rewritten.
+    Returns ``src, dst, depth`` with the fewest steps, one row per pair. A
+    node on a cycle is reached from itself. Repeated edges count once, edges
+    with a null end lead nowhere, and an empty table gives an empty result.
     """
-    checkpoint_root(start.sparkSession)
-    e = edges.select("src", "dst").distinct()
-    frontier = start.select("key", "node").distinct()
-    rounds: list[DataFrame] = []
-    depth = 0
-    while True:  # ends by itself, since pairs seen before are removed
-        depth += 1
-        step = (frontier.join(e, frontier["node"] == e["src"], "inner")
-                .select("key", F.col("dst").alias("node")).distinct())
-        if rounds:
-            seen = reduce(DataFrame.unionByName, [r.select("key", "node") for r in rounds])
-            step = step.join(seen, ["key", "node"], "left_anti")
-        step = step.withColumn("depth", F.lit(depth)).checkpoint()
-        if step.isEmpty():
-            break
-        rounds.append(step)
-        frontier = step.select("key", "node")
-    if not rounds:
-        return start.select("key", "node", F.lit(0).alias("depth")).limit(0)
-    return reduce(DataFrame.unionByName, rounds).select("key", "node", F.col("depth").cast("int"))
+    rounds = [materialize(edges.select("src", "dst").dropna().distinct().withColumn("depth", F.lit(1)))]
+    reach = 1
+    while True:
+        known = reduce(DataFrame.unionByName, rounds)
+        # A path longer than ``reach`` passes a node exactly that far from its start.
+        first = rounds[-1].where(F.col("depth") == reach).select("src", F.col("dst").alias("via"))
+        rest = known.select(F.col("src").alias("via"), "dst", "depth")
+        longer = (first.join(rest, "via").groupBy("src", "dst").agg((F.min("depth") + reach).alias("depth"))
+                  .join(known.select("src", "dst"), ["src", "dst"], "left_anti"))
+        longer = materialize(longer)
+        if longer.isEmpty():
+            return known
+        rounds.append(longer)
+        reach *= 2

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeloom.operators.graph import walk
+from codeloom.operators.graph import closure
 from codeloom.plans.concept_lists import concept_rows
 from codeloom.sources.tables import read_table
 
@@ -24,10 +24,9 @@ def is_a_edges(concepts: DataFrame, relationships: DataFrame) -> DataFrame:
 
 
 def ancestor_closure(concepts: DataFrame, relationships: DataFrame) -> DataFrame:
+    """descendant_id, ancestor_id and the fewest steps between them."""
     edges = is_a_edges(concepts, relationships)
-    start = edges.select(F.col("child").alias("key"), F.col("child").alias("node")).distinct()
-    found = walk(start, edges.select(F.col("child").alias("src"), F.col("parent").alias("dst")))
-    return found.select(F.col("key").alias("descendant_id"), F.col("node").alias("ancestor_id"), "depth")
+    return closure(edges.toDF("src", "dst")).toDF("descendant_id", "ancestor_id", "depth")
 
 
 def snomed_ancestor_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,12 +39,10 @@ def expand_by_descendants_frames(lines: DataFrame, concepts: DataFrame, relation
     codes = (concept_rows(lines, "snomed").where(F.col("concept_code").isNotNull())
              .select("list_path", "concept_code").distinct())
     snomed = concepts.where(F.col("vocabulary_id") == "SNOMED").select("concept_id", "concept_code")
-    start = codes.join(snomed, "concept_code", "inner").select(
-        F.col("list_path").alias("key"), F.col("concept_id").alias("node"))
-    edges = is_a_edges(concepts, relationships)
-    found = walk(start, edges.select(F.col("parent").alias("src"), F.col("child").alias("dst")))
-    reached = found.join(snomed, found["node"] == snomed["concept_id"], "inner").select(
-        F.col("key").alias("list_path"), "concept_code").distinct()
+    listed = codes.join(snomed, "concept_code").select("list_path", F.col("concept_id").alias("ancestor_id"))
+    below = ancestor_closure(concepts, relationships).join(
+        snomed.withColumnRenamed("concept_id", "descendant_id"), "descendant_id").select("ancestor_id", "concept_code")
+    reached = listed.join(below, "ancestor_id").select("list_path", "concept_code").distinct()
     return reached.join(codes, ["list_path", "concept_code"], "left_anti")
 
 

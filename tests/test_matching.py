@@ -108,6 +108,19 @@ def test_extras_and_sibling_overlap(spark, tmp_path):
     assert rows(aurum_lists.sibling_overlap(spark, d)) == []
 
 
+def test_sibling_overlap_of_equal_and_differing_lists(spark):
+    held = {"aurum/f/a.txt": "12345", "aurum/f/b.txt": "2345", "aurum/f/c.txt": "459", "aurum/f/d.txt": "8", "aurum/g/a.txt": "12"}
+    lines = make_lines(spark, {path: ["MedCodeId\tSnomedCTConceptId"] + [f"{code}\t" for code in codes + codes[0]]
+                               for path, codes in held.items()})
+    want = []
+    for a in held:
+        for b in held:
+            shared = sorted(set(held[a]) & set(held[b]))
+            if a != b and a[:8] == b[:8] and shared:
+                want.append((a, b, ",".join(shared), len(shared)))
+    assert rows(aurum_lists.sibling_overlap_frames(lines)) == sorted(want)
+
+
 def test_list_comparison(spark, tmp_path):
     lines = make_lines(spark, {
         "read/u.txt": ["readcode", "A", "A", "B"], "aurum/u.txt": ["CleansedReadCode", "A", "C"],

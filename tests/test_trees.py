@@ -5,6 +5,7 @@ from collections import deque
 import pytest
 from conftest import make_lines, rows, write_tables
 
+from codeloom.operators import graph
 from codeloom.plans import catalog, hierarchy, sheets
 from codeloom.sources.xml_release import flatten_rows, malformed_documents
 
@@ -118,6 +119,13 @@ def test_closure_against_breadth_first_search(spark, tmp_path):
         ("snomed/x/l.csv", "2"), ("snomed/x/l.csv", "3"), ("snomed/x/l.csv", "5")]
 
 
+def test_closure_of_a_long_chain_takes_few_rounds(spark):
+    chain = [(i, i + 1) for i in range(90)] + [(0, 1), (5, None), (None, 5)]
+    found = graph.closure(spark.createDataFrame(chain, "src long, dst long"))
+    assert rows(found) == rows(spark.createDataFrame([(a, b, b - a) for a in range(90) for b in range(a + 1, 91)], "a long, b long, d int"))
+    assert graph.closure(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
 def _catalog_lines(spark):
     return make_lines(spark, {
         "opcs/a/x.txt": ["code\tterm\tchapter", "A01\tOne\tA"],
