@@ -3,6 +3,8 @@
 Fixed rules remove very short and very repetitive texts. All other limits
 adapt: each language and source gets mergeable quantile sketches of the text
 statistics, and a text far outside the middle half of its group is dropped.
+Each group's sketch is mixed with that of its language, and the language's with
+that of all documents, so the fewer documents a group has, the less its own count.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from codeloom.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 WINDOW = 8
-LEAST_DOCUMENTS = 100  # smaller groups take the limits of their language, or of all documents
+PRIOR_DOCUMENTS = 100  # documents that the wider group around a group counts as when its limits are set
+POINTS = 32            # quantiles that stand for a sketch where sketches are mixed
 SPREADS = 4            # quartile ranges beyond the quartiles at which a text is out of the ordinary
 # Statistics, and how far from the median a text may be however even its group is.
 STATISTICS = {"symbol_share": 0.05, "word_length": 2.0, "repeated_share": 0.2, "duplicate_line_share": 0.3}
@@ -32,12 +35,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     the document's language and source; null groups are groups of their own.
     """
     texts = materialize(text_statistics(docs))
-    limits, overall = adaptive_limits(texts)
-    judged = texts.join(limits, ["lang", "source"], "left")
+    limits = adaptive_limits(texts).withColumnsRenamed({"lang": "group_lang", "source": "group_source"})
+    judged = texts.join(limits, F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source")), "left")
     ordinary = F.lit(True)
-    for name in STATISTICS:
-        low, high = (F.coalesce(f"{name}_{end}", F.lit(overall[f"{name}_{end}"]).cast("double")) for end in ("low", "high"))
-        ordinary = ordinary & F.coalesce(F.col(name).between(low, high), F.lit(True))
+    for name in STATISTICS:  # groups without limits have only documents that fail the fixed rules
+        ordinary = ordinary & F.coalesce(F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high")), F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & ordinary).alias("kept"))
 
@@ -58,7 +60,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         _repeated_words(w).alias("n_repeat_words")))
     by_line = _with(lines, lambda x: F.struct(F.size(x).alias("lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("copies")))
     symbols = F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))
-    counts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
+    counts = docs.select("doc_id", "lang", "source",
                          counted.alias("words"), by_line.alias("lines"), symbols.cast("long").alias("n_symbols"))
     n_words, repeated = F.col("words.n_words"), F.col("words.n_repeat_words")
     return counts.select(
@@ -70,25 +72,41 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.try_divide("lines.copies", "lines.lines").alias("duplicate_line_share"))
 
 
-def adaptive_limits(texts: DataFrame) -> tuple[DataFrame, dict]:
-    """Limits per language and source, and the limits of all documents together."""
+def adaptive_limits(texts: DataFrame) -> DataFrame:
+    """Limits of each statistic per language and source, from the documents that pass the fixed rules."""
     names = list(STATISTICS)
+    ranks = F.array(*[F.lit((i + 0.5) / POINTS) for i in range(POINTS)])
+    points = [F.kll_sketch_get_quantile_double(n, ranks).alias(n) for n in names]
+    merge = [F.kll_merge_agg_double(n).alias(n) for n in names]
     groups = materialize(texts.where("not base_failed").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in names]))
-    merge = [F.kll_merge_agg_double(n).alias(n) for n in names]
-    overall = groups.agg(F.sum("n").alias("n"), *merge).where("n > 0").select(*_limits(names)).first()
-    overall = overall.asDict() if overall else {f"{n}_{end}": None for n in names for end in ("low", "high")}
-    by_language = groups.groupBy("lang").agg(F.sum("n").alias("n"), *merge).where(F.col("n") >= LEAST_DOCUMENTS)
-    own = groups.where(F.col("n") >= LEAST_DOCUMENTS).select("lang", "source", *_limits(names))
-    small = groups.where(F.col("n") < LEAST_DOCUMENTS).select("lang", "source").join(by_language.select("lang", *_limits(names)), "lang")
-    return own.unionByName(small), overall
+    overall = groups.agg(F.sum("n").alias("n"), *merge).where("n > 0").select(*points).first()
+    overall = overall.asDict() if overall else {n: [] for n in names}
+
+    own_share = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+    languages = groups.groupBy("lang").agg(F.sum("n").alias("n"), *merge).select(F.col("lang").alias("language"), "n", *points)
+    languages = (languages.withColumn("own", _weighted(names, PRIOR_DOCUMENTS * own_share))
+                 .withColumns({n: F.lit(overall[n]).cast("array<double>") for n in names})
+                 .select("language", F.concat("own", _weighted(names, PRIOR_DOCUMENTS * (1 - own_share))).alias("wider")))
+    own = groups.select("lang", "source", "n", *points).select("lang", "source", _weighted(names, F.col("n")).alias("own"))
+    mixed = own.join(languages, F.col("lang").eqNullSafe(F.col("language"))).select(
+        "lang", "source", F.explode(F.concat("own", "wider")).alias("point"))
+    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    return mixed.groupBy("lang", "source").agg(*[
+        F.percentile(f"point.{n}", quartiles, F.col("point.weight")).alias(n) for n in names]).select("lang", "source", *_limits(names))
+
+
+def _weighted(names: list[str], weight: Column) -> Column:
+    """The points in the arrays ``names``, each with a whole-number weight."""
+    return F.transform(F.arrays_zip(*names), lambda point: F.struct(
+        F.ceil(100 * weight).cast("long").alias("weight"), *[point[n].alias(n) for n in names]))
 
 
 def _limits(names: list[str]) -> list[Column]:
-    """Low and high limit of each statistic from its sketch."""
+    """Low and high limit of each statistic from its quartiles."""
     out = []
     for name in names:
-        low, middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, middle, high = (F.col(name)[i] for i in range(3))
         slack = F.lit(STATISTICS[name])
         out += [F.least(low - SPREADS * (high - low), middle - slack).alias(f"{name}_low"),
                 F.greatest(high + SPREADS * (high - low), middle + slack).alias(f"{name}_high")]
