@@ -78,9 +78,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, with all its columns."""
+    """Keep the document with the smallest id of each near-duplicate group, with all its columns.
+
+    Of rows with the same id, one stays.
+    """
     groups = near_duplicate_groups(docs, shingle, percent)
-    return docs.join(stored(groups.where("doc_id <> component_id").select("doc_id")), "doc_id", "left_anti")
+    ids = stored(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("first"))
+                 .where("doc_id <> first or rows > 1"))
+    kept = docs.join(ids.where("doc_id <> first").select("doc_id"), "doc_id", "left_anti")
+    repeated = ids.where("doc_id = first").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

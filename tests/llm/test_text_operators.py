@@ -67,6 +67,13 @@ def test_near_duplicate_groups_lose_no_link(spark, shingle, percent):
     assert {r.doc_id for r in kept.collect()} == set(group) and "band" in kept.columns
 
 
+def test_one_of_repeated_rows_and_near_copies_stays(spark):
+    texts = variants()[len(ODD):len(ODD) + 7] + ["alone"]
+    docs = table(spark, texts)
+    kept = near_duplicates.drop_near_duplicates(docs.unionByName(docs))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect())
+
+
 @pytest.mark.parametrize("task_edges", [10**6, 40])
 def test_components_of_a_long_chain(spark, task_edges):
     edges = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
@@ -159,6 +166,23 @@ def test_quality_counts(spark):
         assert r.base_failed == (len(w) < 20 or 100 * len(hit) > 30 * len(w)) and not (r.kept and r.base_failed)
 
 
+def test_quality_limits_follow_language_and_source(spark):
+    draw = random.Random(5)
+
+    def text(length, symbols=0):
+        words = ["".join(draw.choices("abcdefghij", k=max(1, length + draw.randrange(-1, 2)))) for _ in range(60)]
+        return " ".join(words + ["#$"] * symbols)
+
+    # Words of 20 letters are ordinary in one source only; "" and null are languages of their own.
+    rows = [(text(5), "en", "web", True) for _ in range(300)] + [(text(20), "en", "terms", True) for _ in range(300)]
+    rows += [(text(5), "", "web", True) for _ in range(200)] + [(text(20), None, "web", True) for _ in range(200)]
+    rows += [(text(20), "en", "web", False), (text(5, symbols=60), "en", "web", False), (text(60), "en", "terms", False),
+             (text(5, symbols=60), "en", "rare", False), (text(5), "en", "rare", True), (text(5), "xx", None, True), (text(20), "", "web", False)]
+    docs = spark.createDataFrame([(i, *r[:3]) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    wrong = [(r.doc_id, rows[r.doc_id][1:]) for r in quality.judge_quality(docs).collect() if r.kept != rows[r.doc_id][3]]
+    assert wrong == []
+
+
 def test_identifiers_and_those_found_by_their_context(spark):
     # All addresses and numbers are made up for the test.
     texts = [*ODD, "a@b@c.d x%y@e.f.g%h@i.j 👍 q@r.s", "1.2.3.4.5.6.7.8 999.1.1.1 0255.001.1.1", "4" * 30 + " x 4111 1111 1111 1111 x",
