@@ -3,10 +3,10 @@
 A list tree is a folder tree of small delimited files; the top folder names
 the layout. Every file of every folder lives in one ``list_lines`` table, so
 parsing is one scan, one filter on the path and one join of data lines to
-their file's header. The header side has one row per file; adaptive
-execution broadcasts it when its measured size is small and otherwise runs a
-sort-merge join whose skewed partitions (one list may hold a large share of
-all lines) are split.
+their file's header. The header side is small; adaptive execution broadcasts
+it when its measured size allows and otherwise runs a sort-merge join. One
+list may hold a large share of all lines, so its lines are dealt out to
+several tasks for that join.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from codeloom.functions.text import (
     strip_bom, strip_cr)
 from codeloom.layouts import CODE_COLUMN_BY_TOP
 
+LINE_RUN = 1000   # consecutive lines of a list that stay together when lines meet their header
+LINE_SHARES = 32  # shares over which the runs of a long list are dealt out
+
 
 def _segments(path: Column) -> Column:
     return F.split(path, "/", -1)
@@ -106,6 +109,17 @@ def data_lines(files: DataFrame) -> DataFrame:
             .where(~is_blank(F.col("text"))))
 
 
+def join_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Rows of lists (``list_path``, ``line_no``) with the columns of their file's row in ``headers``, null without one.
+
+    Runs of lines are dealt out over ``LINE_SHARES`` shares, each with its
+    own copy of the header, so a very long list doesn't end up in one task.
+    """
+    share = F.pmod(F.floor(F.col("line_no") / LINE_RUN), F.lit(LINE_SHARES)).cast("int")
+    copies = headers.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(LINE_SHARES - 1))))
+    return rows.withColumn("_share", share).join(copies, ["list_path", "_share"], "left").drop("_share")
+
+
 def bind_by_header(files: DataFrame, columns: Sequence[str],
                    fmt: str | Column = "tsv", aliases: Sequence[str] | None = None,
                    keep_fields: bool = False) -> DataFrame:
@@ -124,9 +138,7 @@ def bind_by_header(files: DataFrame, columns: Sequence[str],
         F.size("header").alias("header_width"),
         *[F.array_position("header", F.lit(c)).cast("int").alias(f"_pos{i}")
           for i, c in enumerate(columns)])
-    rows = data_lines(files).select(
-        "list_path", "line_no", "text", split_fields(F.col("text"), fmt_col).alias("fields"))
-    joined = rows.join(positions, "list_path", "left")
+    joined = join_headers(data_lines(files), positions).withColumn("fields", split_fields(F.col("text"), fmt_col))
     out = [F.col("list_path"), F.col("line_no")]
     out += [empty_to_null(field_at(F.col("fields"), F.col(f"_pos{i}"))).alias(a)
             for i, a in enumerate(aliases)]

@@ -4,9 +4,11 @@ from collections import deque
 
 import pytest
 from conftest import make_lines, rows, write_tables
+from pyspark.sql import functions as F
 
 from codeloom.operators import graph
 from codeloom.plans import catalog, hierarchy, sheets
+from codeloom.sources.list_tree import bind_by_header
 from codeloom.sources.xml_release import flatten_rows, malformed_documents
 
 SHEET = "sheet_id string, row_no bigint, c0 string, c1 string, c2 string, c3 string, c4 string"
@@ -161,3 +163,14 @@ def test_catalog_store_jdbc(spark, tmp_path):
     assert [c[:3] for c in codes if c[3] == "icd"] == [(3, "E11", "Diabetes, type 2")]
     assert rows(read_catalog_table(spark, url, "codes").where("tree = 'opcs'"), "list_id", "code", "term") == [
         (1, "B01", ""), (2, "A01", "One")]
+
+
+def test_a_long_list_meets_its_header_in_several_tasks(spark, request):
+    for key, value in {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}.items():
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda key=key, before=before: spark.conf.set(key, before))
+    lines = make_lines(spark, {"read/long.txt": ["term\tcode", *[f"t{i}\t{i}" for i in range(20_000)]], "read/b.txt": ["code\tterm", "7\tt"]})
+    bound = bind_by_header(lines, ["code"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.list_path, int(r.code)) for r in bound) == [("read/b.txt", 7), *[("read/long.txt", i) for i in range(20_000)]]
+    assert len({r.task for r in bound if r.list_path == "read/long.txt"}) > 1
