@@ -8,7 +8,9 @@ import duckdb
 import pytest
 
 import brute as B
-from conftest import scale_dir
+from conftest import make_lines, scale_dir
+from pyspark.sql import functions as F
+
 from codeloom.plans import concept_lists, list_audit, comparison
 
 
@@ -140,3 +142,14 @@ def test_check_conversion(spark, tables):
             if m:
                 want.append((x, "position", None, m))
     assert _rows(comparison.check_conversion(spark, d)) == sorted(want, key=_key)
+
+
+def test_a_long_list_is_parsed_by_several_tasks(spark, request):
+    for key, value in {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}.items():
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda key=key, before=before: spark.conf.set(key, before))
+    lines = make_lines(spark, {"read/long.txt": ["term\treadcode", *[f"t{i}\t{i}" for i in range(20_000)]], "icd/b.csv": ["ICD10 CODE", '"A,1"']})
+    parsed = list_audit.parsed_lines(lines).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.code for r in parsed) == sorted(["A,1", *map(str, range(20_000))])
+    assert len({r.task for r in parsed if r.list_path == "read/long.txt"}) > 1
