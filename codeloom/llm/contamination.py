@@ -21,8 +21,6 @@ from codeloom.session import materialize
 from codeloom.sources.tables import read_table
 
 GRAM = 6
-# Words are runs of ASCII letters and digits and of all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, share: float = 0.05) -> DataFrame:
@@ -59,7 +57,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, share
             (done["words"] + F.greatest(F.lit(0), run["at"] + run["size"] - F.greatest(done["end"], run["at"]))).alias("words")),
         lambda done: done["words"].cast("long"))
     hits = hits.select("doc_id", covered.alias("n_hit"), "item_ids")
-    words = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    words = docs.mapInArrow(_count_words, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return words.join(hits, "doc_id", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"),
@@ -81,6 +79,12 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in word_slices(batch.column("text"), ALPHANUMERIC):
+            yield pa.record_batch({"doc_id": batch.column("doc_id").slice(part.first, part.count), "n_words": np.diff(part.bounds).astype(np.int64)})
+
+
 def winnow(part: Slice, words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the smallest grams of all runs of ``window`` words."""
     gram = min(GRAM, window)

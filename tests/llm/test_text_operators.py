@@ -296,3 +296,12 @@ def test_empty_tables(spark):
 def test_buffers_of_sliced_columns():
     data, offsets = text_buffers(pa.array(["ab", None, "cde"]).slice(1))
     assert [bytes(data[a:b]) for a, b in zip(offsets, offsets[1:])] == [b"", b"cde"]
+
+
+def test_words_of_odd_texts_are_counted(spark):
+    texts = [None, "", "a", "A-b_c 1é日本:x[y`z{w\x7fv", " ; ", "x y " * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([("i", "no such words")], "item_id string, text string")
+    found = {r.doc_id: r.n_words for r in contamination.benchmark_overlap(docs, items).collect()}
+    word = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    assert found == {i: len(word.findall(text or "")) for i, text in enumerate(texts)}
