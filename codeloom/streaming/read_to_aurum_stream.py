@@ -33,6 +33,10 @@ from codeloom.sources.list_tree import data_lines, headers
 from codeloom.sources.tables import read_if_present, read_table, table_path
 
 
+# New input that a batch takes. Each batch reads the dictionary and the known headers again,
+# so batches follow the size of the input, not its number of files.
+BATCH_BYTES = 1 << 30
+
 # Version of the state layout; a new version starts from fresh state.
 STATE_VERSION = 2
 
@@ -73,10 +77,14 @@ def process_batch(batch: DataFrame, batch_id: int, aurum: DataFrame, root: str)
 
 
 def run(spark: SparkSession, lines_path: str, aurum: DataFrame, root: str,
-        max_files_per_trigger: int = 1) -> None:
-    """Consume every available list-line file, then stop (restartable)."""
+        max_files_per_trigger: int | None = None) -> None:
+    """Consume every available list-line file, then stop (restartable).
+
+    A batch takes files of BATCH_BYTES together, or ``max_files_per_trigger`` files.
+    """
     schema = "list_path string, line_no bigint, line string"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if os.path.isfile(lines_path):
         reader = reader.option("pathGlobFilter", os.path.basename(lines_path))
         lines_path = os.path.dirname(lines_path)

@@ -5,6 +5,7 @@ import os
 
 import pytest
 from conftest import make_lines, rows, write_tables
+from pyspark.sql import functions as F
 
 from codeloom.plans import exports, read_translation
 from codeloom.sources.writers import write_lists
@@ -105,3 +106,13 @@ def test_equal_names_take_their_folders(spark, tmp_path):
     d = write_tables(spark, tmp_path / "more", list_lines=make_lines(spark, lists), gold_medcode=gold)
     with pytest.raises(ValueError, match="a_codes.txt"):
         exports.export_enriched_readcodes(spark, d, str(tmp_path / "refused"))
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    lines = make_lines(spark, {"read/a.txt": ["readcode", *map(str, range(50))]})
+    lines.repartition(6).write.parquet(str(tmp_path / "lines"))
+    aurum = spark.createDataFrame([("m", "7")], "MedCodeId string, CleansedReadCode string").select(
+        *[F.col(c) if c in ("MedCodeId", "CleansedReadCode") else F.lit("").alias(c) for c in stream.AURUM_MEDCODE])
+    stream.run(spark, str(tmp_path / "lines"), aurum, str(tmp_path / "state"))
+    assert rows(stream.results(spark, str(tmp_path / "state")), "list_path", "MedCodeId") == [("read/a.txt", "m")]
+    assert len(list((tmp_path / "state" / "output").glob("batch=*"))) == 1
