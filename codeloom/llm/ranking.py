@@ -3,7 +3,9 @@
 In a Bradley-Terry model the odds that one text is preferred to another depend
 on the difference of their scores. Scores are linear in features of a text, so
 the weights follow from logistic loss on feature differences between preferred
-and rejected texts. A quantile of the scores then parts good texts from bad.
+and rejected texts. All labelled texts are dealt out to groups, each group learns
+weights of its own, and their mean is the model. A quantile of the scores of all
+labelled texts then parts good texts from bad.
 
 Features are the shares of runs of three byte kinds (small and capital letters,
 digits, spaces, line ends, sentence marks, other signs, other bytes), the share
@@ -13,17 +15,20 @@ of distinct words, that of words that equal the one before, and the word count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codeloom.llm.stored import stored
 from codeloom.llm.words import Slice, mix, word_slices
 from codeloom.sources.tables import read_table
 
-SAMPLE_PER_LABEL = 5000  # labelled texts of each kind that training takes, by the hash of their id
-LEAST_SCORE = 0.3        # scores from here on are predicted to be good
+GROUP_TEXTS = 10_000  # about as many labelled texts learn together
+LEAST_TEXTS = 100     # about as many texts of the rarer kind, if there are, each group gets
+LEAST_SCORE = 0.3     # scores from here on are predicted to be good
 RUNS = 8**3
 
 _kinds = np.full(256, 6, np.uint8)
@@ -31,27 +36,32 @@ _kinds[0x61:0x7B], _kinds[0x41:0x5B], _kinds[0x30:0x3A], _kinds[0x80:] = 0, 1, 2
 _kinds[[0x20, 0x09]], _kinds[[0x0A, 0x0D]], _kinds[[0x2E, 0x2C, 0x3F, 0x21]] = 3, 4, 5
 
 
+def learn_weights(good: np.ndarray, bad: np.ndarray, steps: int = 1500, batch: int = 256, rate: float = 0.02, decay: float = 1e-3) -> np.ndarray:
+    """Learn from features of preferred and of rejected texts; pairs of them are drawn at random."""
+    both = np.concatenate((good, bad))
+    middle, spread = both.mean(axis=0), both.std(axis=0) + 1e-3
+    good, bad = (good - middle) / spread, (bad - middle) / spread
+    random, weights = np.random.default_rng(5), np.zeros(both.shape[1])
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    for step in range(1, steps + 1):
+        difference = good[random.integers(0, len(good), batch)] - bad[random.integers(0, len(bad), batch)]
+        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))
+        slope = decay * weights - wrong @ difference / batch
+        mean += 0.1 * (slope - mean)
+        square += 0.001 * (slope * slope - square)
+        weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    return weights / spread
+
+
+@dataclass
 class Ranking:
-    """Weights of the features, and the score at which good texts begin."""
-
-    def __init__(self, good: np.ndarray, bad: np.ndarray, steps: int = 1500, batch: int = 256, rate: float = 0.02, decay: float = 1e-3):
-        """Learn from features of preferred and of rejected texts; pairs of them are drawn at random."""
-        both = np.concatenate((good, bad))
-        self.middle, self.spread = both.mean(axis=0), both.std(axis=0) + 1e-3
-        good, bad = (good - self.middle) / self.spread, (bad - self.middle) / self.spread
-        random, self.weights = np.random.default_rng(5), np.zeros(both.shape[1])
-        mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
-        for step in range(1, steps + 1):
-            difference = good[random.integers(0, len(good), batch)] - bad[random.integers(0, len(bad), batch)]
-            wrong = 1 / (1 + np.exp(np.clip(difference @ self.weights, -50, 50)))
-            slope = decay * self.weights - wrong @ difference / batch
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope * slope - square)
-            self.weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        self.threshold = 0.0
+    """Weights of the features, and the strength at which good texts begin."""
+
+    weights: np.ndarray
+    threshold: float = 0.0
 
     def strengths(self, features: np.ndarray) -> np.ndarray:
-        return (features - self.middle) / self.spread @ self.weights
+        return features @ self.weights
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; texts at the threshold get LEAST_SCORE."""
@@ -76,38 +86,59 @@ def text_features(part: Slice) -> np.ndarray:
 def train_ranking(docs: DataFrame, labels: DataFrame) -> Ranking | None:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, good)``; None unless there are texts of both kinds.
 
-    About SAMPLE_PER_LABEL texts of each kind are used, taken by the hash of
-    their id. The threshold is the quantile of all labelled scores at the share
-    of bad ones, halfway to the next score. Null labels and texts are left out.
+    All labelled texts are used. The threshold is the quantile of their
+    strengths at the share of bad ones, halfway to the next strength. Null labels and texts are left out.
     """
-    labels = labels.where("good is not null")
-    counts = {r.good: r["count"] for r in labels.groupBy("good").count().collect()}
+    labelled = docs.where("text is not null").select("doc_id", "text").join(labels.where("good is not null").select("doc_id", "good"), "doc_id")
+    rows = labelled.select(F.xxhash64("doc_id").alias("place"), "text", "good")
+    texts = stored(rows.mapInArrow(_features, "place long, good boolean, features binary"))
+    counts = {r.good: r["count"] for r in texts.groupBy("good").count().collect()}
     if len(counts) < 2:
         return None
-    share = F.when(F.col("good"), min(1.0, SAMPLE_PER_LABEL / counts[True])).otherwise(min(1.0, SAMPLE_PER_LABEL / counts[False]))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(labels.where(draw <= share)), "doc_id")
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    groups = -(-sum(counts.values()) // GROUP_TEXTS)
+    # A text of a rare kind goes to several groups, so that each group can compare.
+    copies = {kind: min(groups, -(-groups * LEAST_TEXTS // n)) for kind, n in counts.items()}
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("good"), copies[True]).otherwise(copies[False]) - 1))
+    dealt = texts.withColumn("copy", copy).select(F.pmod(F.col("place") + F.col("copy"), F.lit(groups)).alias("group"), "good", "features")
+    learned = dealt.groupBy("group").applyInArrow(_learn_group, "group long, weights binary").collect()
+    ranking = Ranking(np.mean([np.frombuffer(r.weights) for r in sorted(learned)], axis=0))
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in word_slices(batch.column("text")):
-                features = [row.tobytes() for row in text_features(part)]
-                yield pa.record_batch([batch.column("good").slice(part.first, part.count), pa.array(features, pa.binary())], names=["good", "features"])
-
-    found = sample.select("text", "good").mapInArrow(rows, "good boolean, features binary").toArrow().sort_by("features")
-    features = np.frombuffer(b"".join(found["features"].to_pylist()), np.float32).reshape(len(found), -1)
-    good = found["good"].to_numpy()
-    if good.all() or not good.any():
-        return None
-    ranking = Ranking(features[good], features[~good])
-    # One kind may be sampled more densely than the other, which the weights make up for.
-    strengths, weights = ranking.strengths(features), np.where(good, counts[True] / good.sum(), counts[False] / (~good).sum())
-    order = np.argsort(strengths)
-    last_bad = int(np.searchsorted(np.cumsum(weights[order]), counts[False] - 1e-6))
-    ranking.threshold = float(strengths[order][last_bad:last_bad + 2].mean())
+            yield pa.record_batch([pa.array(ranking.strengths(_matrix(batch.column("features"))), pa.float64())], names=["strength"])
+
+    found = texts.select("features").mapInArrow(strengths, "strength double").withColumn("step", F.floor(F.col("strength") * 1000))
+    steps = sorted(found.groupBy("step").count().collect())
+    ends = np.cumsum([r["count"] for r in steps])
+    # The last bad text and the one after it, first by thousandths and then exactly.
+    ranks = np.array([counts[False], counts[False] + 1])
+    first, last = np.searchsorted(ends, ranks)
+    near = sorted(found.where(F.col("step").isin(steps[first].step, steps[last].step)).groupBy("strength").count().collect())
+    places = np.searchsorted(np.cumsum([r["count"] for r in near]), ranks - (ends[first] - steps[first]["count"]))
+    ranking.threshold = float(np.mean([near[i].strength for i in places]))
     return ranking
 
 
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in word_slices(batch.column("text")):
+            own = batch.slice(part.first, part.count)
+            features = pa.array([row.tobytes() for row in text_features(part)], pa.binary())
+            yield pa.record_batch([own.column("place"), own.column("good"), features], names=["place", "good", "features"])
+
+
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(features.to_pylist()), np.float32).reshape(len(features), RUNS + 3)
+
+
+def _learn_group(texts: pa.Table) -> pa.Table:
+    """Weights from one group of texts, whatever their order; no row for texts of one kind."""
+    texts = texts.sort_by("features")
+    features, good = _matrix(texts["features"]), texts["good"].to_numpy()
+    weights = [] if good.all() or not good.any() else [learn_weights(features[good], features[~good]).tobytes()]
+    return pa.table({"group": texts["group"].slice(0, len(weights)), "weights": pa.array(weights, pa.binary())})
+
+
 def score_quality(docs: DataFrame, ranking: Ranking | None) -> DataFrame:
     """``score`` (0 to 1) for each of ``docs(doc_id, text)`` from its whole text; null counts as empty.
 

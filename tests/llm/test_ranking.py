@@ -49,3 +49,19 @@ def test_one_kind_of_label_gives_no_ranking(spark):
         learned = ranking.train_ranking(docs, spark.createDataFrame(labels, "doc_id long, good boolean"))
         assert learned is None
     assert {r.score for r in ranking.score_quality(docs, None).collect()} == {ranking.LEAST_SCORE}
+
+
+def test_all_labelled_texts_are_learned_from(spark, monkeypatch):
+    """A few groups learn from all texts, although one kind is rare; the threshold counts every bad text."""
+    monkeypatch.setattr(ranking, "GROUP_TEXTS", 150)
+    seen = []
+    mean = np.mean
+    monkeypatch.setattr(ranking.np, "mean", lambda found, **by: seen.append(len(found)) or mean(found, **by))
+    rows = list(made_up(900, 3))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    learned = ranking.train_ranking(docs, spark.createDataFrame([(i, good) for i, _, good in rows], "doc_id long, good boolean"))
+    assert seen[0] == 6
+    scores = {r.doc_id: r.score for r in ranking.score_quality(docs, learned).collect()}
+    below = sum(s < ranking.LEAST_SCORE for s in scores.values())
+    assert abs(below - sum(not good for *_, good in rows)) <= 1
+    assert mean([(scores[i] >= ranking.LEAST_SCORE) == good for i, _, good in rows]) > 0.97
