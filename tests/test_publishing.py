@@ -70,3 +70,16 @@ def test_every_job_is_published(spark, data_root, tmp_path):
     written = _files(folder)
     assert {r.file_path: r.rows for r in manifest.collect()} == {name: len(lines) - 1 for name, lines in written.items()}
     assert {f"report/{name}/{name}.tsv" for name in publishing.REPORTS} <= set(written)
+
+
+def test_one_job_is_written_at_a_time(spark, tmp_path, monkeypatch):
+    setting, jobs, write = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], publishing.write_records
+    before = spark.conf.get(setting, None)
+
+    def watched(records, root):
+        assert spark.conf.get(setting) == "true"
+        jobs.append({r.target.split("/")[1] for r in records.collect()})
+        write(records, root)
+    monkeypatch.setattr(publishing, "write_records", watched)
+    _publish(spark, monkeypatch, str(tmp_path), [("list", job, "read/x.txt", "x.txt", ["code"], ["1"]) for job in "abb"])
+    assert jobs == [{"a"}, {"b"}] and spark.conf.get(setting, None) == before
