@@ -88,10 +88,12 @@ def train_ranking(docs: DataFrame, labels: DataFrame) -> Ranking | None:
 
     All labelled texts are used. The threshold is the quantile of their
     strengths at the share of bad ones, halfway to the next strength. Null labels and texts are left out.
+    Texts stay where they are read: only their features, which pack well, are shuffled to the labels.
     """
-    labelled = docs.where("text is not null").select("doc_id", "text").join(labels.where("good is not null").select("doc_id", "good"), "doc_id")
-    rows = labelled.select(F.xxhash64("doc_id").alias("place"), "text", "good")
-    texts = stored(rows.mapInArrow(_features, "place long, good boolean, features binary"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    described = docs.where("text is not null").select("doc_id", "text").mapInArrow(_features, f"doc_id {kind}, features binary")
+    known = labels.where("good is not null").select("doc_id", "good").hint("merge")  # labels grow with the texts
+    texts = stored(described.join(known, "doc_id").select(F.xxhash64("doc_id").alias("place"), "good", "features"))
     counts = {r.good: r["count"] for r in texts.groupBy("good").count().collect()}
     if len(counts) < 2:
         return None
@@ -122,9 +124,8 @@ def train_ranking(docs: DataFrame, labels: DataFrame) -> Ranking | None:
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in word_slices(batch.column("text")):
-            own = batch.slice(part.first, part.count)
             features = pa.array([row.tobytes() for row in text_features(part)], pa.binary())
-            yield pa.record_batch([own.column("place"), own.column("good"), features], names=["place", "good", "features"])
+            yield pa.record_batch([batch.column("doc_id").slice(part.first, part.count), features], names=["doc_id", "features"])
 
 
 def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -164,5 +165,5 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels of those that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    scores = score_quality(docs, train_ranking(docs, labels.where(~held_out())))
+    scores = score_quality(docs, train_ranking(docs.where(~held_out()), labels.where(~held_out())))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))

@@ -65,3 +65,15 @@ def test_all_labelled_texts_are_learned_from(spark, monkeypatch):
     below = sum(s < ranking.LEAST_SCORE for s in scores.values())
     assert abs(below - sum(not good for *_, good in rows)) <= 1
     assert mean([(scores[i] >= ranking.LEAST_SCORE) == good for i, _, good in rows]) > 0.97
+
+
+def test_only_features_are_shuffled_to_the_labels(spark, monkeypatch):
+    """Texts are described where they are read, before they meet their labels."""
+    plans = []
+    stored = ranking.stored
+    monkeypatch.setattr(ranking, "stored", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df))
+    rows = list(made_up(50, 4))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    ranking.train_ranking(docs, spark.createDataFrame([(i, good) for i, _, good in rows], "doc_id long, good boolean"))
+    joined, described = plans[0].split("MapInArrow")
+    assert "Join" in joined and "Join" not in described and "text" not in joined
