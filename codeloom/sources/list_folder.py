@@ -11,14 +11,15 @@ Paths may be local, if all executors see them, or of any file system that
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 64 << 20  # also about as much as one task reads
+OPEN_BYTES = 64 << 10   # opening a file counts as reading so many bytes
 BATCH_LINES = 10_000
 
 
@@ -34,12 +35,18 @@ def read_list_folder(spark: SparkSession, root: str, below: str = "", block: int
     files = [(i.path.removeprefix(base).lstrip("/"), i.size) for i in listed if i.type == fs.FileType.File and i.size]
     start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block)))
     blocks = spark.createDataFrame(files, "list_path string, size long").withColumn("start", start)
-    counted = blocks.where(F.col("size") > block).repartition("list_path", "start").mapInArrow(
+    counted = blocks.where(F.col("size") > block).repartition(_tasks(size for _, size in files if size > block)).mapInArrow(
         lambda it: _count(it, root, block), "list_path string, start long, lines long")
     before = Window.partitionBy("list_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     first = counted.select("list_path", "start", F.sum("lines").over(before).alias("first"))
     blocks = blocks.join(first, ["list_path", "start"], "left").select("list_path", "start", F.coalesce("first", F.lit(0)).alias("first"))
-    return blocks.repartition("list_path", "start").mapInArrow(lambda it: _lines(it, root, block), "list_path string, line_no long, line string")
+    dealt = blocks.repartition(_tasks(size for _, size in files))
+    return dealt.mapInArrow(lambda it: _lines(it, root, block), "list_path string, line_no long, line string")
+
+
+def _tasks(sizes: Iterable[int]) -> int:
+    """Number of tasks for files of these sizes. Spark sees only their names, and would read them all in one task."""
+    return 1 + sum(size + OPEN_BYTES for size in sizes) // BLOCK_BYTES
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:

@@ -1,7 +1,9 @@
 """Lines of real files, read in blocks of different sizes."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from codeloom.sources import list_folder
 from codeloom.sources.list_folder import read_list_folder
 
 FILES = {
@@ -31,3 +33,12 @@ def test_all_files_by_block(spark, tmp_path, block):
 
 def test_folder_without_files(spark, tmp_path):
     assert read_list_folder(spark, str(tmp_path)).count() == 0
+
+
+def test_many_files_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(list_folder, "BLOCK_BYTES", 5 * list_folder.OPEN_BYTES)
+    for i in range(40):
+        (tmp_path / f"{i}.txt").write_text(f"code\n{i}\n")
+    got = read_list_folder(spark, str(tmp_path), block=1 << 20).withColumn("task", F.spark_partition_id())
+    files = [r.files for r in got.groupBy("task").agg(F.count_distinct("list_path").alias("files")).collect()]
+    assert sum(files) == 40 and len(files) > 4 and max(files) < 20
